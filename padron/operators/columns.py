@@ -54,12 +54,10 @@ def coalesce_alias(
     has_t, has_a = target in df.columns, alias in df.columns
     t = F.col(target) if has_t else F.lit(None).cast("string")
     a = F.col(alias) if has_a else F.lit(None).cast("string")
-    out = df.withColumn(target, F.coalesce(t, a))
+    new = {target: F.coalesce(t, a)}
     if origin:
-        out = out.withColumn(
-            origin,
-            F.when(t.isNotNull(), F.lit(target)).when(a.isNotNull(), F.lit(alias)),
-        )
+        new[origin] = F.when(t.isNotNull(), F.lit(target)).when(a.isNotNull(), F.lit(alias))
+    out = df.withColumns(new)
     return out.drop(alias) if has_a else out
 
 

@@ -1,7 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests."""
+"""Index of the DuckDB reference SQL kept beside the plans."""
 
 from __future__ import annotations
 
+from padron.plans.oracle_sql import ORACLES
+
 
 def all_oracles() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL over the raw tables registered as views under their names."""
+    return dict(ORACLES)
