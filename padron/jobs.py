@@ -11,6 +11,7 @@ by :func:`padron.session.output_dir`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from padron.plans import cleaning, consolidate, documents, reports, steps
 from padron.sources.tables import ENROLMENT_ROWS, GRADE_ROWS, STUDENT_ROWS, read_table
@@ -509,3 +510,83 @@ def full_refresh(
     return refresh.full_refresh(
         spark, _raw_sources(spark, tables_dir), _locations(spark, root), run_id, start_ts, end_ts, log_path
     )
+
+
+# ---------------------------------------------------------------- raw files
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw(spark, tables_dir, "archivos_fuente")
+
+
+def decode_utf8_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw file decoded as UTF-8 with invalid bytes removed."""
+    from padron.sources import files
+
+    return files.decoded(_files(spark, tables_dir))
+
+
+def nonblank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trimmed non-blank lines of the text enrolment files."""
+    from padron.sources import files
+
+    return files.nonblank_lines(files.of_format(_files(spark, tables_dir), "txt"))
+
+
+def scan_text_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-line enrolment records recovered from text and XML files."""
+    from padron.sources import files
+
+    return files.text_blocks(files.of_format(_files(spark, tables_dir), "txt", "xml"))
+
+
+def scan_xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolment records of the well-formed XML files."""
+    from padron.sources import files
+
+    return files.xml_records(files.of_format(_files(spark, tables_dir), "xml"))
+
+
+def scan_xml_or_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolment records per file, read as XML when that yields records, else as text blocks."""
+    from padron.sources import files
+
+    return files.xml_or_text(_files(spark, tables_dir))
+
+
+def scan_csv_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student records of every headed CSV file, as text."""
+    from padron.sources import files
+
+    return files.csv_records(files.of_format(_files(spark, tables_dir), "csv"))
+
+
+def scan_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade records of every readable JSON file, values as JSON text."""
+    from padron.sources import files
+
+    return files.json_records(files.of_format(_files(spark, tables_dir), "json"))
+
+
+def scan_json_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape and record count of every JSON file."""
+    from padron.sources import files
+
+    return files.json_envelopes(files.of_format(_files(spark, tables_dir), "json"))
+
+
+def source_file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every raw file was read; rejected files are written to quarantine."""
+    from padron.plans import from_files
+    from padron.plans.publish import quarantine
+
+    verdicts = from_files.source_file_verdicts(_files(spark, tables_dir))
+    staged = quarantine(spark, verdicts, "archivos_veredicto")
+    quarantine(spark, staged.where(F.col("lectura") == "rechazado"), "archivos_rechazados")
+    return staged
+
+
+def full_refresh_from_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The consolidated table built from the raw files instead of the raw tables."""
+    from padron.plans import from_files
+
+    return from_files.full_refresh_from_files(spark, _files(spark, tables_dir), _locations(spark, root))
