@@ -590,3 +590,75 @@ def full_refresh_from_files(spark: SparkSession, tables_dir: str, root: str | No
     from padron.plans import from_files
 
     return from_files.full_refresh_from_files(spark, _files(spark, tables_dir), _locations(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dir(spark: SparkSession, job: str, tables_dir: str, root: str | None = None) -> str:
+    from padron.streaming.runner import state_dir
+
+    return state_dir(spark, job, tables_dir, root)
+
+
+def stream_student_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The consolidated table maintained from the three record streams."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_student_summary(
+        spark,
+        table_path(tables_dir, STUDENT_ROWS),
+        table_path(tables_dir, GRADE_ROWS),
+        table_path(tables_dir, ENROLMENT_ROWS),
+        _stream_dir(spark, "stream_student_summary", tables_dir, root),
+    )
+
+
+def stream_subject_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The per-subject report maintained from the grade stream."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_subject_report(
+        spark, table_path(tables_dir, GRADE_ROWS), _stream_dir(spark, "stream_subject_report", tables_dir, root)
+    )
+
+
+def stream_run_ledger(spark: SparkSession, tables_dir: str, now_ts: str = NOW_TS, root: str | None = None) -> DataFrame:
+    """The run ledger maintained from the stream of ledger writes."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_run_ledger(
+        spark, table_path(tables_dir, "etl_monitor_updates"), _stream_dir(spark, "stream_run_ledger", tables_dir, root), now_ts
+    )
+
+
+def stream_run_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The run history maintained from the stream of log lines."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_run_history(
+        spark, table_path(tables_dir, "etl_log_lines"), _stream_dir(spark, "stream_run_history", tables_dir, root)
+    )
+
+
+def stream_enrolment_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Enrolment records appended as enrolment files land."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_enrolment_files(
+        spark, table_path(tables_dir, "archivos_fuente"), _stream_dir(spark, "stream_enrolment_files", tables_dir, root)
+    )
+
+
+def stream_grade_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Grade records appended as JSON grade files land."""
+    from padron.sources.tables import table_path
+    from padron.streaming import jobs as streaming
+
+    return streaming.stream_grade_files(
+        spark, table_path(tables_dir, "archivos_fuente"), _stream_dir(spark, "stream_grade_files", tables_dir, root)
+    )

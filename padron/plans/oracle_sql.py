@@ -397,4 +397,7 @@ ORACLES = {
     "student_quality_counts": STUDENT_QUALITY_COUNTS,
     "ledger_durations": LEDGER_DURATIONS,
     "run_ledger_upsert": RUN_LEDGER_UPSERT,
+    "stream_student_summary": STUDENT_SUMMARY,
+    "stream_subject_report": SUBJECT_REPORT,
+    "stream_run_ledger": RUN_LEDGER_UPSERT,
 }
