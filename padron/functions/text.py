@@ -44,8 +44,15 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_text(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.trim(_col(c), F.lit(UNICODE_WHITESPACE))
+    """Strip leading and trailing Unicode white space; NULL stays NULL.
+
+    Most values carry no surrounding white space, so the character-set trim
+    only runs when the first or last character is white space.
+    """
+    c = _col(c)
+    ws = list(UNICODE_WHITESPACE)
+    padded = F.substring(c, 1, 1).isin(ws) | F.substring(c, -1, 1).isin(ws)
+    return F.when(padded, F.trim(c, F.lit(UNICODE_WHITESPACE))).otherwise(c)
 
 
 def is_missing_token(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
