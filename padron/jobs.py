@@ -334,9 +334,13 @@ def run_ledger_upsert(
     """Fold every ledger write into the stored run ledger, one row per run."""
     from padron.plans import ledger
 
-    rows = ledger.fold_ledger_writes(_raw(spark, tables_dir, "etl_monitor_updates"), now_ts)
-    path = ledger_path or _locations(spark).root + "/state/etl_monitor_folded"
-    return ledger.store_ledger_rows(spark, rows, path)
+    import hashlib
+
+    rows = ledger.fold_ledger_writes(_raw(spark, tables_dir, "etl_monitor_updates"), now_ts).checkpoint(eager=True)
+    tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    path = ledger_path or f"{_locations(spark).root}/state/etl_monitor_folded/{tag}"
+    stored = ledger.store_ledger_rows(spark, rows, path)
+    return stored.join(rows.select("run_id"), "run_id", "left_semi")
 
 
 def parsed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
