@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+STAGED_ROWS_PER_FILE = 200_000
+
+
+def stage_parquet(df: DataFrame, path: str, rows_per_file: int = STAGED_ROWS_PER_FILE) -> DataFrame:
     """Overwrite a staged Parquet copy of ``df`` and return the copy read back.
 
     Reading the copy back cuts the lineage: later steps start from the staged
-    files instead of recomputing the plan.
+    files instead of recomputing the plan.  Files are capped at
+    ``rows_per_file`` rows, so a copy written by few tasks is still read back
+    by many, without a shuffle before the write.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

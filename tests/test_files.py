@@ -138,3 +138,10 @@ def test_source_positions_are_dense(spark):
     recs = files.csv_records(files.of_format(files_df(spark), "csv"))
     pos = sorted(r.src_pos for r in from_files.source_positions(recs).collect())
     assert pos == list(range(len(pos)))
+
+
+def test_source_positions_across_blocks(spark):
+    rows = [(fid, r) for fid in (0, 1, 2, 5, 9, 10, 11) for r in range(1, fid % 4 + 2)]
+    df = spark.createDataFrame(rows, "file_id bigint, record_no bigint")
+    got = sorted((r.file_id, r.record_no, r.src_pos) for r in from_files.source_positions(df, files_per_block=3).collect())
+    assert [p for _, _, p in got] == list(range(len(rows)))
