@@ -358,6 +358,63 @@ SELECT run_id, start_ts, coalesce(end_ts, {NOW_TS}) AS end_ts,
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY update_seq DESC) AS rn FROM etl_monitor_updates)
 WHERE rn = 1"""
 
+VALID_LINES_CTE = """
+valid AS (
+  SELECT line_no, linea FROM etl_log_lines WHERE json_valid(linea) AND json_type(linea) = 'OBJECT'
+)"""
+
+
+def _j(field: str, rel: str = "linea") -> str:
+    return f"json_extract_string({rel}, '$.{field}')"
+
+
+PARSED_LOG_LINES = "WITH " + VALID_LINES_CTE + f"""
+SELECT l.line_no, v.line_no IS NOT NULL AS valida,
+       CASE WHEN v.line_no IS NOT NULL THEN
+            CASE WHEN {_j('event', 'v.linea')} = 'export_done' THEN 'export' ELSE 'run' END END AS tipo,
+       {_j('run_id', 'v.linea')} AS run_id, {_j('status', 'v.linea')} AS status, {_j('level', 'v.linea')} AS level,
+       coalesce({_j('msg', 'v.linea')}, {_j('message', 'v.linea')}) AS mensaje,
+       TRY_CAST(coalesce({_j('final_rows', 'v.linea')}, {_j('output_rows', 'v.linea')}, {_j('csv_rows', 'v.linea')}) AS BIGINT)
+         AS final_rows,
+       {_j('ts', 'v.linea')} AS ts
+FROM etl_log_lines l LEFT JOIN valid v ON l.line_no = v.line_no"""
+
+DEFAULT_LOG_TIMESTAMP = "WITH " + VALID_LINES_CTE + f"""
+SELECT line_no, {_j('run_id')} AS run_id, coalesce({_j('ts')}, {NOW_TS}) AS ts, {_j('ts')} IS NOT NULL AS tiene_ts
+FROM valid"""
+
+RUN_HISTORY_FROM_LOG = "WITH " + VALID_LINES_CTE + f""",
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY {_j('run_id')} ORDER BY line_no DESC) AS rn
+  FROM valid
+  WHERE list_contains(json_keys(linea), 'run_id') AND list_contains(json_keys(linea), 'status')
+    AND NOT list_contains(json_keys(linea), 'event') AND {_j('run_id')} IS NOT NULL
+),
+exported AS (SELECT DISTINCT {_j('run_id')} AS run_id FROM valid WHERE {_j('event')} = 'export_done')
+SELECT {_j('run_id', 'r.linea')} AS run_id, {_j('status', 'r.linea')} AS status, {_j('start_ts', 'r.linea')} AS start_ts,
+       {_j('end_ts', 'r.linea')} AS end_ts, TRY_CAST({_j('duration_s', 'r.linea')} AS DOUBLE) AS duration_s,
+       TRY_CAST(coalesce({_j('final_rows', 'r.linea')}, {_j('output_rows', 'r.linea')}) AS BIGINT) AS final_rows,
+       coalesce({_j('msg', 'r.linea')}, {_j('message', 'r.linea')}) AS mensaje, {_j('ts', 'r.linea')} AS ts,
+       e.run_id IS NOT NULL AS exported
+FROM runs r LEFT JOIN exported e ON {_j('run_id', 'r.linea')} = e.run_id
+WHERE r.rn = 1"""
+
+EXTRACT_STAGE = ALL_CTES + """
+SELECT 'csv' AS fuente, (SELECT CAST(count(*) AS BIGINT) FROM alumnos_csv) AS filas_origen,
+       (SELECT CAST(count(*) AS BIGINT) FROM students) AS filas
+UNION ALL SELECT 'json', (SELECT count(*) FROM calificaciones_json), (SELECT count(*) FROM grades)
+UNION ALL SELECT 'xml', (SELECT count(*) FROM matriculas_xml), (SELECT count(*) FROM enrolments)"""
+
+REPLACE_TABLES = ALL_CTES + """
+SELECT 'alumnos' AS tabla, CAST(count(*) AS BIGINT) AS filas FROM students
+UNION ALL SELECT 'calificaciones', count(*) FROM grades
+UNION ALL SELECT 'matriculas', count(*) FROM enrolments
+UNION ALL SELECT 'dataset_final', count(*) FROM summary"""
+
+PUBLISH_VIEWS = ALL_CTES + """
+SELECT 'vista_rendimiento_alumno' AS vista, CAST(count(*) AS BIGINT) AS filas FROM students
+UNION ALL SELECT 'vista_rendimiento_asignatura', count(DISTINCT asignatura) FROM grades"""
+
 ORACLES = {
     "clean_students": CLEAN_STUDENTS,
     "clean_grades": CLEAN_GRADES,
@@ -400,4 +457,11 @@ ORACLES = {
     "stream_student_summary": STUDENT_SUMMARY,
     "stream_subject_report": SUBJECT_REPORT,
     "stream_run_ledger": RUN_LEDGER_UPSERT,
+    "parsed_log_lines": PARSED_LOG_LINES,
+    "default_log_timestamp": DEFAULT_LOG_TIMESTAMP,
+    "run_history_from_log": RUN_HISTORY_FROM_LOG,
+    "stream_run_history": RUN_HISTORY_FROM_LOG,
+    "extract_stage": EXTRACT_STAGE,
+    "replace_tables": REPLACE_TABLES,
+    "publish_views": PUBLISH_VIEWS,
 }

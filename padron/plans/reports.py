@@ -77,10 +77,18 @@ def distinct_students_per_subject(grades: DataFrame, name: str = "estudiantes")
     return pairs.groupBy("asignatura").agg(F.count(F.lit(1)).alias(name))
 
 
-def approx_distinct_students_per_subject(grades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct keys per subject, with the exact row count."""
+def approx_distinct_students_per_subject(grades: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct keys per subject from a mergeable HLL sketch, with the exact row count.
+
+    The DataSketches HLL sketch keeps exact coupons while a group is small and
+    switches to the estimator as it grows (relative error about 0.8% with
+    ``lg_config_k`` 14), so small subjects are counted exactly.  The sketch
+    ignores empty strings, so keys are fed with a one-character prefix and the
+    blank key counts as one student like any other.
+    """
+    fed = F.concat(F.lit("k"), F.col(KEY))
     return grades.groupBy("asignatura").agg(
-        F.approx_count_distinct(KEY, rsd).cast("long").alias("estudiantes_aprox"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(fed, lg_config_k)).cast("long").alias("estudiantes_aprox"),
         F.count(F.lit(1)).alias("filas"),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from padron.functions.bands import classify_bands
@@ -67,25 +68,25 @@ def stream_subject_report(spark: SparkSession, grades_path: str, where: str, max
 
 # ----------------------------------------------------------- student summary
 
-def maintain_students(spark: SparkSession, students_path: str, where: str, max_files: int | None = None) -> None:
+def maintain_students(spark: SparkSession, students_path: str, where: str, max_files: int | None = None) -> StreamingQuery:
     """Keep, per normalised key, the raw row with the smallest src_pos seen so far."""
     keyed = cleaning.student_keys(read_stream(spark, students_path, max_files)).drop("src_file")
     others = [c for c in keyed.columns if c not in (KEY, "src_pos")]
     first = keyed.groupBy(KEY).agg(F.min(F.struct("src_pos", *others)).alias("primera"))
-    drain(start(first, f"{where}/checkpoints/students", overwrite_into(f"{where}/students"), "complete"))
+    return start(first, f"{where}/checkpoints/students", overwrite_into(f"{where}/students"), "complete")
 
 
-def maintain_enrolments(spark: SparkSession, enrolments_path: str, where: str, max_files: int | None = None) -> None:
+def maintain_enrolments(spark: SparkSession, enrolments_path: str, where: str, max_files: int | None = None) -> StreamingQuery:
     """Append every cleaned enrolment record, one folder per micro-batch."""
     rows = cleaning.clean_enrolments(read_stream(spark, enrolments_path, max_files))
-    drain(start(rows, f"{where}/checkpoints/enrolments", append_batches_into(f"{where}/enrolments")))
+    return start(rows, f"{where}/checkpoints/enrolments", append_batches_into(f"{where}/enrolments"))
 
 
-def maintain_grade_partials(spark: SparkSession, grades_path: str, where: str, max_files: int | None = None) -> None:
+def maintain_grade_partials(spark: SparkSession, grades_path: str, where: str, max_files: int | None = None) -> StreamingQuery:
     """Keep per-key grade partials for both rescale outcomes."""
     rows = sgrades.cleaned_rows(read_stream(spark, grades_path, max_files))
     partials = rows.groupBy(KEY).agg(*sgrades.partial_aggregates())
-    drain(start(partials, f"{where}/checkpoints/grades", overwrite_into(f"{where}/grades"), "complete"))
+    return start(partials, f"{where}/checkpoints/grades", overwrite_into(f"{where}/grades"), "complete")
 
 
 def summary_from_state(spark: SparkSession, where: str) -> DataFrame:
@@ -114,10 +115,14 @@ def summary_from_state(spark: SparkSession, where: str) -> DataFrame:
 def stream_student_summary(
     spark: SparkSession, students_path: str, grades_path: str, enrolments_path: str, where: str, max_files: int | None = None
 ) -> DataFrame:
-    """Bring the three streams up to date, then rewrite the maintained consolidated table."""
-    maintain_students(spark, students_path, where, max_files)
-    maintain_enrolments(spark, enrolments_path, where, max_files)
-    maintain_grade_partials(spark, grades_path, where, max_files)
+    """Bring the three streams up to date (they run concurrently), then rewrite the consolidated table."""
+    queries = [
+        maintain_students(spark, students_path, where, max_files),
+        maintain_enrolments(spark, enrolments_path, where, max_files),
+        maintain_grade_partials(spark, grades_path, where, max_files),
+    ]
+    for q in queries:
+        drain(q)
     summary_from_state(spark, where).write.mode("overwrite").parquet(f"{where}/dataset_final")
     return spark.read.parquet(f"{where}/dataset_final")
 
