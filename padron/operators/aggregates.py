@@ -39,10 +39,11 @@ def collect_in_order(
     """Per key, the array of ``fields`` structs sorted by ``order`` ascending.
 
     Repeated rows each appear.  With ``keep_order`` the order column stays as the
-    first struct field.
+    first struct field.  Rows are hash-partitioned on the key before grouping:
+    collecting arrays on the map side would shuffle the same data plus a sort.
     """
     packed = F.array_sort(F.collect_list(F.struct(F.col(order), *[F.col(f) for f in fields])))
-    out = df.groupBy(key).agg(packed.alias(name))
+    out = df.repartition(key).groupBy(key).agg(packed.alias(name))
     if not keep_order:
         out = out.withColumn(
             name, F.transform(F.col(name), lambda s: F.struct(*[s[f].alias(f) for f in fields]))
