@@ -16,7 +16,7 @@ from padron.sources import files
 FILES = [
     (1, "csv", "id_alumno,nombre,apellido,grado,correo,fecha_nacimiento\r\n007,Ana,\"Ruiz, Paz\",7,,NA\r\n"
                "A2,\"Dice \"\"hola\"\"\",\"Dos\nLíneas\",8,a@b,2012-3-4\r\n\r\nA3,Solo\n".encode()),
-    (2, "csv", "﻿id_alumno,sede,nombre\nB1,Sede 1,Berta\nB2,,null\n".encode()),
+    (2, "csv", "﻿id_alumno,sede,nombre\nB1,Sede 1,Berta\nB2,,null\n,Sede 2,Sin Clave\n,,\n".encode()),
     (3, "csv", b"id_alumno,nombre\nC1,\xff\n"),
     (4, "json", json.dumps([{"id_alumno": "A1", "asignatura": "M", "periodo": 1, "nota": 4.5},
                             {"id_alumno": "A2", "materia": "C", "nota": "n/d"}, 5]).encode()),
