@@ -666,3 +666,19 @@ def stream_grade_files(spark: SparkSession, tables_dir: str, root: str | None =
     return streaming.stream_grade_files(
         spark, table_path(tables_dir, "archivos_fuente"), _stream_dir(spark, "stream_grade_files", tables_dir, root)
     )
+
+
+# ---------------------------------------------------------------- monitoring
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source kind, files that arrived after the date in their path."""
+    from padron.plans import monitoring
+
+    return monitoring.late_files(_files(spark, tables_dir))
+
+
+def grade_bands_per_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and term, clean grades counted by performance band."""
+    from padron.plans import monitoring
+
+    return monitoring.grade_bands_per_term(_grades(spark, tables_dir))

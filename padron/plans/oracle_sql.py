@@ -415,6 +415,21 @@ PUBLISH_VIEWS = ALL_CTES + """
 SELECT 'vista_rendimiento_alumno' AS vista, CAST(count(*) AS BIGINT) AS filas FROM students
 UNION ALL SELECT 'vista_rendimiento_asignatura', count(DISTINCT asignatura) FROM grades"""
 
+LATE_FILES = r"""
+WITH f AS (
+  SELECT NULLIF(regexp_extract(ruta, '^entrada/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/', 2), '') AS tipo,
+         date_diff('day', TRY_CAST(regexp_extract(ruta, '^entrada/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/', 1) AS DATE),
+                   CAST(recibido_ts AS DATE)) AS retraso
+  FROM archivos_fuente
+)
+SELECT tipo, CAST(count(*) AS BIGINT) AS archivos, CAST(coalesce(count_if(retraso > 0), 0) AS BIGINT) AS tardios,
+       CAST(max(retraso) AS INTEGER) AS retraso_maximo_dias
+FROM f GROUP BY tipo"""
+
+GRADE_BANDS_PER_TERM = ALL_CTES + f"""
+SELECT asignatura, periodo, {BAND.format(m='nota')} AS banda, CAST(count(*) AS BIGINT) AS notas
+FROM grades GROUP BY asignatura, periodo, {BAND.format(m='nota')}"""
+
 ORACLES = {
     "clean_students": CLEAN_STUDENTS,
     "clean_grades": CLEAN_GRADES,
@@ -464,4 +479,6 @@ ORACLES = {
     "extract_stage": EXTRACT_STAGE,
     "replace_tables": REPLACE_TABLES,
     "publish_views": PUBLISH_VIEWS,
+    "late_files": LATE_FILES,
+    "grade_bands_per_term": GRADE_BANDS_PER_TERM,
 }
