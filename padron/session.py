@@ -31,14 +31,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a new folder is
-    created and set for this session only.
+    When the session names none, a local session (tests, a laptop) gets a new
+    folder for this session only; on a cluster the setting is required,
+    because a folder on one machine is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = configured or tempfile.mkdtemp(prefix="padron-checkpoints-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
