@@ -1,4 +1,4 @@
-"""Index of the DuckDB reference SQL kept beside the plans."""
+"""Index of the DuckDB cross-check SQL kept beside the plans."""
 
 from __future__ import annotations
 

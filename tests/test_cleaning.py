@@ -1,4 +1,4 @@
-"""Edge cases of cleaning, consolidation, reports and documents, on rows built here."""
+"""Edge cases of cleaning, consolidation, reports and documents, on rows built here (all made up)."""
 
 import json
 

@@ -1,4 +1,4 @@
-"""Reports without reference SQL: estimates and nested per-student arrays against brute force."""
+"""Reports without cross-check SQL: estimates and nested per-student arrays against brute force."""
 
 from collections import defaultdict
 
