@@ -71,8 +71,15 @@ def quarantine(spark: SparkSession, rows: DataFrame, name: str, root: str | None
 def stage_tables(
     spark: SparkSession, loc: Locations, tables: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Stage each DataFrame as Parquet (replacing earlier copies) and return the staged copies."""
-    return {name: stage_parquet(df, loc.staging(name)) for name, df in tables.items()}
+    """Stage each DataFrame as Parquet (replacing earlier copies) and return the staged copies.
+
+    The writes are independent, so they run as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(stage_parquet, df, loc.staging(name)) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def replace_tables(loc: Locations, tables: dict[str, DataFrame]) -> DataFrame:
