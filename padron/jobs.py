@@ -682,3 +682,8 @@ def grade_bands_per_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     from padron.plans import monitoring
 
     return monitoring.grade_bands_per_term(_grades(spark, tables_dir))
+
+
+def subject_report_per_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-subject report split by the students' campus."""
+    return reports.subject_report_per_campus(_grades(spark, tables_dir), _students(spark, tables_dir))

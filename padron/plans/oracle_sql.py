@@ -430,6 +430,16 @@ GRADE_BANDS_PER_TERM = ALL_CTES + f"""
 SELECT asignatura, periodo, {BAND.format(m='nota')} AS banda, CAST(count(*) AS BIGINT) AS notas
 FROM grades GROUP BY asignatura, periodo, {BAND.format(m='nota')}"""
 
+SUBJECT_REPORT_PER_CAMPUS = ALL_CTES + f""",
+g AS (SELECT grades.*, students.sede FROM grades LEFT JOIN students ON grades.id_alumno = students.id_alumno)
+SELECT sede, asignatura, CAST(count(DISTINCT id_alumno) AS BIGINT) AS total_estudiantes,
+       CAST({_half_up('10 * sum(CAST(round_even(nota * 10, 0) AS BIGINT))', 'count(nota)')} AS DOUBLE) / 100 AS promedio_asignatura,
+       min(nota) AS nota_minima, max(nota) AS nota_maxima,
+       CAST(coalesce(count_if(nota >= 3.0), 0) AS BIGINT) AS aprobados,
+       CAST(coalesce(count_if(nota < 3.0), 0) AS BIGINT) AS reprobados,
+       CAST({_half_up('1000 * coalesce(count_if(nota >= 3.0), 0)', 'count(*)')} AS DOUBLE) / 10 AS porcentaje_aprobacion
+FROM g GROUP BY sede, asignatura"""
+
 ORACLES = {
     "clean_students": CLEAN_STUDENTS,
     "clean_grades": CLEAN_GRADES,
@@ -481,4 +491,5 @@ ORACLES = {
     "publish_views": PUBLISH_VIEWS,
     "late_files": LATE_FILES,
     "grade_bands_per_term": GRADE_BANDS_PER_TERM,
+    "subject_report_per_campus": SUBJECT_REPORT_PER_CAMPUS,
 }

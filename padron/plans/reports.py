@@ -113,6 +113,39 @@ def subject_report(grades: DataFrame, mark: float = PASS_MARK) -> DataFrame:
     )
 
 
+def subject_report_per_campus(grades: DataFrame, students: DataFrame, mark: float = PASS_MARK) -> DataFrame:
+    """The per-subject report split by the campus (``sede``) of each grade's student.
+
+    Grades are first aggregated per (student key, subject), which also makes
+    each remaining row one distinct student of its subject; only those partial
+    rows are joined to the campus (one row per student) and summed per
+    (campus, subject).  Grades of keys without a student form the NULL campus.
+    """
+    pairs = grade_stats(grades, [KEY, "asignatura"], "nota", mark)
+    joined = pairs.join(students.select(KEY, "sede"), KEY, "left")
+    s = joined.groupBy("sede", "asignatura").agg(
+        F.count(F.lit(1)).alias("total_estudiantes"),
+        F.sum("filas").alias("filas"),
+        F.sum("n").alias("n"),
+        F.sum("suma_decimas").alias("suma_decimas"),
+        F.min("minima").alias("nota_minima"),
+        F.max("maxima").alias("nota_maxima"),
+        F.sum("aprobadas").cast("long").alias("aprobados"),
+        F.sum("reprobadas").cast("long").alias("reprobados"),
+    )
+    return s.select(
+        "sede",
+        "asignatura",
+        "total_estudiantes",
+        mean_hundredths_half_up(F.col("suma_decimas"), F.col("n")).alias("promedio_asignatura"),
+        "nota_minima",
+        "nota_maxima",
+        "aprobados",
+        "reprobados",
+        percent_one_decimal_half_up(F.col("aprobados"), F.col("filas")).alias("porcentaje_aprobacion"),
+    )
+
+
 def pass_rate_per_subject(grades: DataFrame, mark: float = PASS_MARK) -> DataFrame:
     """Passing rows as a percentage of all rows per subject, one decimal, halves up."""
     s = grades.groupBy("asignatura").agg(
