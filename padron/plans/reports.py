@@ -12,7 +12,7 @@ from padron.functions.numbers import (
     percent_one_decimal_half_up,
 )
 from padron.operators.aggregates import PASS_MARK, collect_in_order, grade_stats
-from padron.operators.joins import first_child, first_child_array, nest_children
+from padron.operators.joins import first_child_array, nest_children
 
 KEY = "id_alumno"
 GRADE_FIELDS = ["asignatura", "periodo", "nota"]
@@ -47,18 +47,19 @@ def student_report(
     with k enrolments, unless ``count_once`` is set.  Each child table is
     aggregated per key before joining, so no row pairs are materialised.
     """
-    first = first_child(enrolments, KEY, "src_pos", ["estado", "jornada"]).drop("src_pos")
-    k = enrolment_counts(enrolments)
+    per_key = enrolments.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("k"), F.min(F.struct("src_pos", "estado", "jornada")).alias("_primera")
+    )
     stats = grade_stats(grades, KEY, "nota", mark)
     mult = F.lit(1) if count_once else _at_least_one("k")
-    out = students.join(first, KEY, "left").join(k, KEY, "left").join(stats, KEY, "left")
+    out = students.join(per_key, KEY, "left").join(stats, KEY, "left")
     return out.select(
         KEY,
         "nombre",
         "apellido",
         "correo",
-        F.col("estado").alias("estado_matricula"),
-        "jornada",
+        F.col("_primera.estado").alias("estado_matricula"),
+        F.col("_primera.jornada").alias("jornada"),
         mean_hundredths_half_up(F.col("suma_decimas"), F.col("n")).alias("promedio_general"),
         F.col("minima").alias("nota_minima"),
         F.col("maxima").alias("nota_maxima"),
