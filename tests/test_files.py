@@ -145,3 +145,18 @@ def test_source_positions_across_blocks(spark):
     df = spark.createDataFrame(rows, "file_id bigint, record_no bigint")
     got = sorted((r.file_id, r.record_no, r.src_pos) for r in from_files.source_positions(df, files_per_block=3).collect())
     assert [p for _, _, p in got] == list(range(len(rows)))
+
+
+def test_files_from_folder_feed_the_readers(spark, scratch):
+    import os
+
+    from padron.sources.files import files_from_folder
+
+    for fid, fmt, content in FILES[:2] + FILES[3:5]:
+        with open(os.path.join(scratch, f"f{fid:02d}.{fmt}"), "wb") as fh:
+            fh.write(content)
+    folder = files_from_folder(spark, scratch)
+    assert sorted(r.formato for r in folder.collect()) == ["csv", "csv", "json", "json"]
+    csv_rows = files.csv_records(files.of_format(folder, "csv")).count()
+    json_rows = files.json_records(files.of_format(folder, "json")).count()
+    assert (csv_rows, json_rows) == (7, 3)
