@@ -254,10 +254,12 @@ END_TS = "2025-01-01T00:00:11.549000"
 NOW_TS = "2025-01-01T00:00:12.000000"
 
 
-def _locations(spark: SparkSession, root: str | None = None):
+def _locations(spark: SparkSession, root: str | None = None, job: str | None = None):
+    """Where a job publishes: ``root`` when given, else its own folder below the output folder."""
     from padron.plans.publish import Locations
+    from padron.session import output_dir
 
-    return Locations.of(spark, root)
+    return Locations.of(spark, root or (f"{output_dir(spark)}/{job}" if job else None))
 
 
 def source_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +319,7 @@ def run_metrics(
         run_id,
         start_ts,
         end_ts,
-        log_path or _locations(spark).events,
+        log_path or _locations(spark, None, "run_metrics").events,
     )
 
 
@@ -338,7 +340,7 @@ def run_ledger_upsert(
 
     rows = ledger.fold_ledger_writes(_raw(spark, tables_dir, "etl_monitor_updates"), now_ts).checkpoint(eager=True)
     tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    path = ledger_path or f"{_locations(spark).root}/state/etl_monitor_folded/{tag}"
+    path = ledger_path or _locations(spark, None, "run_ledger_upsert").root + f"/state/etl_monitor_folded/{tag}"
     stored = ledger.store_ledger_rows(spark, rows, path)
     return stored.join(rows.select("run_id"), "run_id", "left_semi")
 
@@ -382,7 +384,7 @@ def append_run_events(
     from padron.plans.publish import append_log
 
     events = eventlog.run_events(_raw(spark, tables_dir, "etl_monitor_updates"), now_ts, level, msg)
-    back = append_log(spark, events, log_path or _locations(spark).events, uuid.uuid4().hex)
+    back = append_log(spark, events, log_path or _locations(spark, None, "append_run_events").events, uuid.uuid4().hex)
     return back.select("update_seq", "run_id", "status", "duration_s", "final_rows", "level", "msg", "ts")
 
 
@@ -418,7 +420,7 @@ def stage_parquet_roundtrip(spark: SparkSession, tables_dir: str, root: str | No
     """Stage the clean grades as Parquet (replacing any earlier copy) and read them back."""
     from padron.sinks.tables import stage_parquet
 
-    return stage_parquet(_grades(spark, tables_dir), _locations(spark, root).staging("calificaciones_roundtrip"))
+    return stage_parquet(_grades(spark, tables_dir), _locations(spark, root, "stage_parquet_roundtrip").staging("calificaciones_roundtrip"))
 
 
 def replace_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -426,7 +428,7 @@ def replace_tables(spark: SparkSession, tables_dir: str, root: str | None = None
     from padron.plans import publish
 
     s, e, g = _students(spark, tables_dir), _enrolments(spark, tables_dir), _grades(spark, tables_dir)
-    loc = _locations(spark, root)
+    loc = _locations(spark, root, "replace_tables")
     out = publish.replace_tables(
         loc,
         {"alumnos": s, "calificaciones": g, "matriculas": e, "dataset_final": consolidate.student_summary(s, e, g)},
@@ -439,7 +441,7 @@ def publish_views(spark: SparkSession, tables_dir: str, root: str | None = None)
     from padron.plans import publish
 
     replace_tables(spark, tables_dir, root)
-    out = publish.publish_views(spark, _locations(spark, root))
+    out = publish.publish_views(spark, _locations(spark, root, "publish_views"))
     return spark.createDataFrame(out.collect(), out.schema)
 
 
@@ -448,7 +450,7 @@ def export_csv(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     from padron.plans import publish
 
     s, e, g = _students(spark, tables_dir), _enrolments(spark, tables_dir), _grades(spark, tables_dir)
-    loc = _locations(spark, root)
+    loc = _locations(spark, root, "export_csv")
     publish.export_csv(publish.summary_in_source_order(s, e, g), loc.csv)
     return publish.read_csv_text(spark, loc.csv)
 
@@ -458,7 +460,7 @@ def export_json_documents(spark: SparkSession, tables_dir: str, root: str | None
     from padron.plans import publish
 
     docs = student_documents(spark, tables_dir)
-    loc = _locations(spark, root)
+    loc = _locations(spark, root, "export_json_documents")
     publish.export_documents(docs, loc.documents)
     return publish.read_documents(spark, loc.documents, docs.schema)
 
@@ -467,7 +469,7 @@ def extract_stage(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Clean and stage the three sources; raw and clean row counts per source."""
     from padron.plans import refresh
 
-    counts, _ = refresh.extract_stage(spark, _raw_sources(spark, tables_dir), _locations(spark, root))
+    counts, _ = refresh.extract_stage(spark, _raw_sources(spark, tables_dir), _locations(spark, root, "extract_stage"))
     return counts
 
 
@@ -484,7 +486,7 @@ def load_and_monitor(
     from padron.plans import refresh
 
     raw = _raw_sources(spark, tables_dir)
-    loc = _locations(spark, root)
+    loc = _locations(spark, root, "load_and_monitor")
     _, tables = refresh.extract_stage(spark, raw, loc)
     return refresh.load_and_monitor(spark, raw, tables, loc, run_id, start_ts, end_ts, log_path)
 
@@ -494,7 +496,7 @@ def export_artifacts(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID,
     from padron.plans import refresh
 
     raw = _raw_sources(spark, tables_dir)
-    loc = _locations(spark, root)
+    loc = _locations(spark, root, "export_artifacts")
     _, tables = refresh.extract_stage(spark, raw, loc)
     return refresh.export_artifacts(spark, tables, loc, run_id)
 
@@ -512,7 +514,7 @@ def full_refresh(
     from padron.plans import refresh
 
     return refresh.full_refresh(
-        spark, _raw_sources(spark, tables_dir), _locations(spark, root), run_id, start_ts, end_ts, log_path
+        spark, _raw_sources(spark, tables_dir), _locations(spark, root, "full_refresh"), run_id, start_ts, end_ts, log_path
     )
 
 
@@ -593,7 +595,7 @@ def full_refresh_from_files(spark: SparkSession, tables_dir: str, root: str | No
     """The consolidated table built from the raw files instead of the raw tables."""
     from padron.plans import from_files
 
-    return from_files.full_refresh_from_files(spark, _files(spark, tables_dir), _locations(spark, root))
+    return from_files.full_refresh_from_files(spark, _files(spark, tables_dir), _locations(spark, root, "full_refresh_from_files"))
 
 
 # ---------------------------------------------------------------- streaming
