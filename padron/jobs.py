@@ -477,18 +477,22 @@ def load_and_monitor(
     spark: SparkSession,
     tables_dir: str,
     run_id: str = RUN_ID,
-    start_ts: str = START_TS,
-    end_ts: str = END_TS,
+    start_ts: str | None = None,
+    end_ts: str | None = None,
     log_path: str | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Extract, then load: tables, views, ledger upsert and run line; the stored ledger row."""
+    """Extract, then load: tables, views, ledger upsert and run line; the stored ledger row.
+
+    The run starts now unless ``start_ts`` is given, and ends when the load is done.
+    """
     from padron.plans import refresh
 
+    start_ts = start_ts or refresh.utc_now_text()
     raw = _raw_sources(spark, tables_dir)
     loc = _locations(spark, root, "load_and_monitor")
     _, tables = refresh.extract_stage(spark, raw, loc)
-    return refresh.load_and_monitor(spark, raw, tables, loc, run_id, start_ts, end_ts, log_path)
+    return refresh.load_and_monitor(spark, raw, tables, loc, run_id, start_ts, end_ts or refresh.utc_now_text(), log_path)
 
 
 def export_artifacts(spark: SparkSession, tables_dir: str, run_id: str = RUN_ID, root: str | None = None) -> DataFrame:
@@ -505,12 +509,15 @@ def full_refresh(
     spark: SparkSession,
     tables_dir: str,
     run_id: str = RUN_ID,
-    start_ts: str = START_TS,
-    end_ts: str = END_TS,
+    start_ts: str | None = None,
+    end_ts: str | None = None,
     log_path: str | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """The whole daily run over the raw tables; returns this run's ledger row."""
+    """The whole daily run over the raw tables; returns this run's ledger row.
+
+    The run starts now and ends when its last step is done, unless the times are given.
+    """
     from padron.plans import refresh
 
     return refresh.full_refresh(
