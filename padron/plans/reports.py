@@ -98,30 +98,23 @@ def subject_report(grades: DataFrame, mark: float = PASS_MARK) -> DataFrame:
     """One row per subject as the published per-subject view defines it.
 
     Grades of keys without a student are included; repeated records count again.
-    Grades are aggregated per (student key, subject) first, so each partial row
-    is one distinct student of its subject and a subject holding a large share
-    of the rows is spread over its students before the per-subject sums.
+    The statistics (combined on the map side into one row per subject and
+    task) and the distinct students (subject x key pairs, then per subject)
+    are two column-pruned aggregations that run as concurrent stages; both
+    shuffle narrow rows, and the subject tables they produce are joined.
     """
-    pairs = grade_stats(grades, [KEY, "asignatura"], "nota", mark)
-    s = pairs.groupBy("asignatura").agg(
-        F.count(F.lit(1)).alias("total_estudiantes"),
-        F.sum("filas").alias("filas"),
-        F.sum("n").alias("n"),
-        F.sum("suma_decimas").alias("suma_decimas"),
-        F.min("minima").alias("nota_minima"),
-        F.max("maxima").alias("nota_maxima"),
-        F.sum("aprobadas").cast("long").alias("aprobados"),
-        F.sum("reprobadas").cast("long").alias("reprobados"),
-    )
-    return s.select(
+    stats = grade_stats(grades, "asignatura", "nota", mark)
+    distinct = distinct_students_per_subject(grades, "total_estudiantes")
+    out = stats.join(distinct, "asignatura", "inner")
+    return out.select(
         "asignatura",
         "total_estudiantes",
         mean_hundredths_half_up(F.col("suma_decimas"), F.col("n")).alias("promedio_asignatura"),
-        "nota_minima",
-        "nota_maxima",
-        "aprobados",
-        "reprobados",
-        percent_one_decimal_half_up(F.col("aprobados"), F.col("filas")).alias("porcentaje_aprobacion"),
+        F.col("minima").alias("nota_minima"),
+        F.col("maxima").alias("nota_maxima"),
+        F.col("aprobadas").alias("aprobados"),
+        F.col("reprobadas").alias("reprobados"),
+        percent_one_decimal_half_up(F.col("aprobadas"), F.col("filas")).alias("porcentaje_aprobacion"),
     )
 
 
