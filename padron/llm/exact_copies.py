@@ -1,8 +1,8 @@
 """Exact deduplication by sorting document contents.
 
 Documents are dealt to partitions by ranges of their text (Spark samples the range
-limits), each partition is sorted externally, and neighbours that are equal in full
-form one group.  A text that holds more than a small share of all rows would overload
+limits, for which the first characters and a hash of the whole will do), each partition is
+sorted externally, and neighbours that are equal in full form one group.  A text that holds more than a small share of all rows would overload
 its range, so such texts are totalled on the map side instead and never move.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RUNS_PER_PARTITION = 4
+LEADING_CHARS = 32
 
 
 def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,8 +40,9 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     common = common.join(F.broadcast(totals), "text_sha256")
 
-    equal = Window.partitionBy("text")
-    rest = rows.where("frequent is null").select("doc_id", "text").repartitionByRange("text").select(
+    equal = Window.partitionBy("lead", "h", "text")
+    rest = rows.where("frequent is null").select("doc_id", F.substring("text", 1, LEADING_CHARS).alias("lead"), "h", "text")
+    rest = rest.repartitionByRange("lead", "h").select(
         "doc_id",
         F.sha2("text", 256).alias("text_sha256"),
         F.max("doc_id").over(equal).alias("keep_id"),
