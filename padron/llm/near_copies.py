@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.components import components
-from padron.session import checkpoint_dir
+from padron.llm.storage import stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -113,7 +113,7 @@ def inverse_frequencies(rows: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(docs[seen])], ["bucket", "n"])
 
-    counts = rows.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     docs = np.ones(BUCKETS)
     docs[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     rarity = np.log(max(docs.max(), 2) / docs)
@@ -128,7 +128,6 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts without words (null, empty) form one group.  An id given twice counts once, with the
     first of its texts in text order.
     """
-    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(rows))
 
@@ -143,14 +142,14 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 [batch.column("id"), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["id", "same", "keys"]
             )
 
-    signed = rows.mapInArrow(sign, "id long, same binary, keys array<bigint>").checkpoint()
+    signed = stored(rows.mapInArrow(sign, "id long, same binary, keys array<bigint>"))
     first = signed.groupBy("id").agg(F.min("same").alias("same"))
-    texts = signed.groupBy("same").agg(F.min("id").alias("id"), F.min("keys").alias("keys")).checkpoint()
+    texts = stored(signed.groupBy("same").agg(F.min("id").alias("id"), F.min("keys").alias("keys")))
     buckets = texts.select("id", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    buckets = buckets.join(shared, "key").checkpoint()
+    buckets = stored(buckets.join(shared, "key"))
     # Only texts that share a band are compared; they are set aside once.
-    candidates = rows.join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
+    candidates = stored(rows.join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -183,7 +182,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         pairs = open_.join(pivots, "key").where("root <> p.root").select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
         pairs = pairs.join(candidates.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
         pairs = pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("t")), "b").select("a", "b", "s", "t")
-        found = pairs.mapInArrow(compare, "a long, b long").checkpoint()
+        found = stored(pairs.mapInArrow(compare, "a long, b long"))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from padron.llm.storage import stored
+
 SAMPLE_ROWS = 50_000
 LEAF_ROWS = 256
 TREES = 8
@@ -102,7 +104,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
     same = Window.partitionBy("h", "v").orderBy("id")
     rows = vectors.withColumn("h", F.xxhash64("v")).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    rows = rows.select("id", "v").checkpoint()
+    rows = stored(rows.select("id", "v"))
 
     every = max(1, rows.count())
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * sample_rows / every)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.session import checkpoint_dir
+from padron.llm.storage import stored
 
 LENGTH = 400
 GRAM = 128
@@ -125,7 +125,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     goes, the first one too; strings are judged on the input, not on what is left.  Of repeated rows nothing
     of ``length`` bytes or more is unique.
     """
-    checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("t", F.hash("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -149,7 +148,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     ["doc_id", "t", "gram", "same", "at", "n"],
                 )
 
-    filed = rows.mapInArrow(file, f"doc_id {kind}, t int, gram long, same long, at long, n int").checkpoint()
+    filed = rows.mapInArrow(file, f"doc_id {kind}, t int, gram long, same long, at long, n int")
+    # Most grams occur once; reading the texts twice takes less room than keeping all of them.
+    again = filed.groupBy("gram").count().where("count > 1").select("gram")
+    filed = stored(filed.join(again, "gram").select(filed.columns))
     kinds = filed.groupBy("gram", "same").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "t", "at", "n")).alias("one"))
     several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     whole = filed.join(kinds.where("copies > 1").select("gram", "same"), ["gram", "same"]).select(
