@@ -5,29 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-FEW_SPLITS_ROWS_PER_FILE = 200_000
+MAX_ROWS_PER_FILE = 5_000_000
 
 
-def rows_per_file(df: DataFrame) -> int:
-    """A file-size cap for staging ``df``: only when it has fewer partitions than cores.
-
-    A DataFrame read from a few large row groups is written by few tasks; capping
-    its files lets the copy be read back by many tasks without a shuffle.  Data
-    already split at least as widely as the cluster keeps Spark's default of
-    one file per task, so a large run does not produce a flood of small files.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return FEW_SPLITS_ROWS_PER_FILE if df.rdd.getNumPartitions() < cores else 0
-
-
-def stage_parquet(df: DataFrame, path: str, max_rows_per_file: int | None = None) -> DataFrame:
+def stage_parquet(df: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Overwrite a staged Parquet copy of ``df`` and return the copy read back.
 
     Reading the copy back cuts the lineage: later steps start from the staged
     files instead of recomputing the plan.
     """
-    cap = rows_per_file(df) if max_rows_per_file is None else max_rows_per_file
-    df.write.mode("overwrite").option("maxRecordsPerFile", cap).parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
