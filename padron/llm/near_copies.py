@@ -4,8 +4,10 @@ A shingle is five words in a row; it weighs its number of occurrences times the
 document frequency of its words.  Improved consistent weighted sampling picks shingles so that
 two documents pick the same one with a probability near their weighted Jaccard similarity.
 Shingles are dealt into bins and each bin gives one sample, so a text is hashed a few times in
-all, not once per sample.  Samples are banded; documents that share a band are compared in full
-with members of the band chosen by hash, and links are followed until no band gains another.
+all, not once per sample.  Samples are banded, eight to a band, so that texts that only share a
+passage seldom meet.  Documents that share a band are compared in full with members of the band
+chosen by hash: with one at first, which settles groups of copies of any size, then with more in
+the bands that are still divided, until these give no further link.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from padron.llm.storage import stored
 WORDS = 5
 SIMILARITY = 0.8
 BUCKETS = 1 << 18
-ROUNDS, BINS, ROWS = 8, 8, 4
+ROUNDS, BINS, ROWS = 8, 32, 8
 PIVOTS = 4
 PART = 1 << 15
 
@@ -68,10 +70,10 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 def samples(h: np.ndarray, w: np.ndarray) -> np.ndarray:
     """ROUNDS x BINS consistent weighted samples; a bin without shingles gives 0."""
-    best = np.full((ROUNDS, BINS), np.inf)
-    chosen = np.zeros((ROUNDS, BINS), np.uint64)
-    lines = np.arange(ROUNDS)
+    best = np.full(ROUNDS * BINS, np.inf)
+    chosen = np.zeros(ROUNDS * BINS, np.uint64)
     low, unit = np.uint64(0xFFFFFFFF), 2.0**-32
+    first = np.arange(ROUNDS, dtype=np.uint64)[:, None] * np.uint64(BINS)
     for start in range(0, len(h), PART):
         part, log_w = h[start : start + PART], np.log(w[start : start + PART])
         x = mix(part[None, :] + _STEPS[:ROUNDS, None])
@@ -81,16 +83,19 @@ def samples(h: np.ndarray, w: np.ndarray) -> np.ndarray:
         log_c = np.log(-np.log(((y >> np.uint64(32)) + 0.5) * ((y & low) + 0.5) * unit**2))
         beta = (z >> np.uint64(32)) * unit
         t = np.floor(log_w / r + beta)
-        value = log_c - r * (t - beta + 1)
-        bins = z & np.uint64(BINS - 1)
-        for b in range(BINS):
-            own = np.where(bins == b, value, np.inf)
-            i = own.argmin(axis=1)
-            least = own[lines, i]
-            better = least < best[:, b]
-            best[better, b] = least[better]
-            chosen[better, b] = mix(part[i] + t[lines, i].astype(np.int64).view(np.uint64) * _STEPS[11])[better] | np.uint64(1)
-    return chosen
+        value = (log_c - r * (t - beta + 1)).ravel()
+        # Entries sorted by round and bin; the least value of each run is its sample.
+        bins = ((z & np.uint64(BINS - 1)) + first).astype(np.uint16).ravel()
+        order = np.argsort(bins, kind="stable")
+        count = np.bincount(bins, minlength=ROUNDS * BINS)
+        filled = np.flatnonzero(count)
+        runs = value[order]
+        least = np.minimum.reduceat(runs, (np.cumsum(count) - count)[filled])
+        at = order[runs == np.repeat(least, count[filled])]
+        at = at[value[at] < best[bins[at]]]
+        best[bins[at]] = value[at]
+        chosen[bins[at]] = mix(part[at % len(part)] + t.ravel()[at].astype(np.int64).view(np.uint64) * _STEPS[11]) | np.uint64(1)
+    return chosen.reshape(ROUNDS, BINS)
 
 
 def bands(chosen: np.ndarray) -> list[int]:
@@ -176,18 +181,19 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             known = roots.select("id", F.col("root").alias("r"))
             open_ = buckets.join(known, "id", "left").select("key", "id", F.coalesce("r", "id").alias("root"))
         # Bands whose members are all linked already need nothing more.
-        picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)]
+        picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS if turn else 1)]
         pivots = open_.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("pivots"), F.min("root").alias("x"), F.max("root").alias("y"))
         pivots = pivots.where("x <> y").select("key", F.explode("pivots").alias("p"))
         pairs = open_.join(pivots, "key").where("root <> p.root").select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
         pairs = pairs.join(candidates.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
         pairs = pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("t")), "b").select("a", "b", "s", "t")
         found = stored(pairs.mapInArrow(compare, "a long, b long"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links)
         turn += 1
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = components(links)
+        elif turn > 1:
+            break
 
     texts = texts.select("same", F.col("id").alias("text_id"))
     if roots is not None:
