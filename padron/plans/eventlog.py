@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.functions.json_text import is_one_json_value
 from padron.operators.dedup import last_per_key
 
 LOG_FIELDS = [
@@ -16,7 +17,8 @@ LOG_SCHEMA = "struct<" + ",".join(f"{f}:string" for f in LOG_FIELDS) + ">"
 
 def with_parsed(lines: DataFrame, text: str = "linea") -> DataFrame:
     """Lines with ``_keys`` (the object's keys, NULL unless the line is a JSON object) and ``_j``."""
-    return lines.withColumn("_keys", F.json_object_keys(F.col(text))).withColumn(
+    keys = F.when(is_one_json_value(F.col(text), "string"), F.json_object_keys(F.col(text)))
+    return lines.withColumn("_keys", keys).withColumn(
         "_j", F.when(F.col("_keys").isNotNull(), F.from_json(F.col(text), LOG_SCHEMA))
     )
 

@@ -177,7 +177,7 @@ def orphan_grades(grades: DataFrame, students: DataFrame) -> DataFrame:
 
 def students_without_grades(students: DataFrame, grades: DataFrame) -> DataFrame:
     """Clean students that have no grade row at all."""
-    return students.join(grades.select(KEY), KEY, "left_anti").select(KEY, "nombre", "apellido", "correo")
+    return students.join(grades.select(KEY).distinct(), KEY, "left_anti").select(KEY, "nombre", "apellido", "correo")
 
 
 def student_enrolment_grade_join(

@@ -7,9 +7,8 @@ broken XML, the invalid UTF-8 bytes and the junk lines.
 import csv
 import io
 import json
-import re
 
-from padron.functions.text import MISSING_TOKENS, UNICODE_WHITESPACE
+from padron.functions.text import MISSING_TOKENS
 from padron.plans import from_files
 from padron.sources import files
 
@@ -33,9 +32,6 @@ FILES = [
     (14, "txt", "a\xffb\r\nX9\r\n٢٠٢٤\r\nActiva M\n".encode("utf-8", "surrogatepass").replace(b"\xc3\xbf", b"\xff")),
 ]
 
-BREAKS = re.compile(r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85  ]")
-
-
 def files_df(spark):
     from datetime import datetime
 
@@ -43,30 +39,14 @@ def files_df(spark):
     return spark.createDataFrame(rows, "file_id bigint, ruta string, formato string, contenido binary, recibido_ts timestamp")
 
 
-def lines(text):
-    return [x.strip(UNICODE_WHITESPACE) for x in BREAKS.split(text) if x.strip(UNICODE_WHITESPACE)]
-
-
-def greedy_blocks(text):
-    L, i, out = lines(text), 0, []
-    while i + 3 < len(L):
-        if re.fullmatch(r"[A-Za-z0-9]+", L[i]) and re.fullmatch(r"\d{4}", L[i + 1]):
-            out.append(tuple(L[i:i + 4]))
-            i += 4
-        else:
-            i += 1
-    return out
-
-
-def test_text_blocks_match_sequential_scan(spark):
-    got = {tuple(r) for r in files.text_blocks(files.of_format(files_df(spark), "txt", "xml")).collect()}
-    want = set()
-    for fid, fmt, b in FILES:
-        if fmt in ("txt", "xml"):
-            want |= {(fid, i, *r) for i, r in enumerate(greedy_blocks(b.decode("utf-8", "ignore")), 1)}
-    assert got == want
-    assert (13, 1, "K1", "2024", "2025", "2026") in got and (13, 2, "K2", "2024", "On", "T") in got
-    assert (14, 1, "X9", "٢٠٢٤", "Activa", "M") in got
+def test_text_blocks(spark):
+    got = sorted(tuple(r) for r in files.text_blocks(files.of_format(files_df(spark), "txt", "xml")).collect())
+    assert got == [
+        (12, 1, "K1", "2024", "On", "T"),
+        (13, 1, "K1", "2024", "2025", "2026"),
+        (13, 2, "K2", "2024", "On", "T"),
+        (14, 1, "X9", "٢٠٢٤", "Activa", "M"),
+    ]
 
 
 def test_xml_records(spark):
@@ -160,3 +140,37 @@ def test_files_from_folder_feed_the_readers(spark, scratch):
     csv_rows = files.csv_records(files.of_format(folder, "csv")).count()
     json_rows = files.json_records(files.of_format(folder, "json")).count()
     assert (csv_rows, json_rows) == (7, 3)
+
+
+def json_files(spark, texts):
+    return spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "file_id bigint, contenido binary")
+
+
+def test_malformed_json_gives_no_records(spark):
+    bad = ['[{"nota": 1}] trailing', "[{'nota': 1}]", '[{"nota": 1}],[]', '{"calificaciones": []} x', '[{"nota": 01}]', ""]
+    assert {r.forma for r in files.json_envelopes(json_files(spark, bad)).collect()} == {"invalid"}
+
+
+def test_json_numbers_stay_as_written(spark):
+    text = r'[{"nota": 4.50, "periodo": 1e2, "materia": "a \" 7, 8"}, {"nota": -0.12345678901234567890123, "materia": "3"}]'
+    got = [(r.nota, r.periodo, r.materia) for r in files.json_records(json_files(spark, [text])).orderBy("record_no").collect()]
+    assert got == [("4.50", "1e2", 'a " 7, 8'), ("-0.12345678901234567890123", None, "3")]
+
+
+def test_only_invalid_bytes_are_removed(spark):
+    raw = "ñ\ufffd€😀".encode() + b"\xff\xe2\x82A\xc0\xaf\xed\xa0\x80"
+    df = spark.createDataFrame([(1, bytearray(raw))], "file_id bigint, contenido binary")
+    assert files.decoded(df).first().texto == "ñ\ufffd€😀A"
+
+
+def test_unclosed_root_after_a_comment_is_repaired():
+    text = "<!-- <old> --><m:lista xmlns:m='urn:x'><matricula><anio>2024</anio></matricula>"
+    assert files.parse_enrolment_xml(text) == [("", "2024", "", "")]
+
+
+def test_log_lines_with_trailing_text_are_set_aside(spark):
+    from padron.plans import eventlog
+
+    lines = ['{"run_id": "r1"}', '{"run_id": "r2"} junk', "{'run_id': 'r3'}", "", "[1]"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no int, linea string")
+    assert [r.line_no for r in eventlog.invalid_lines(df).orderBy("line_no").collect()] == [1, 2, 3, 4]

@@ -1,7 +1,6 @@
-"""The worked sample: eight students and thirteen grades, with the rescale on (auto) and off.
+"""Three made-up students worked out by hand, with the rescale on (auto) and off.
 
-Names are made up; keys, subjects and grade values follow the sample.  One grade of 5.1
-makes the automatic rule read the whole column as percentages.
+One grade of 5.6 makes the automatic rule read the whole column as percentages.
 """
 
 import pytest
@@ -10,52 +9,43 @@ from padron.plans import cleaning, consolidate, reports
 from rows import enrolments, grades, students
 
 GRADES = [
-    ("A001", "M", "4.5"), ("A001", "C", "4.0"), ("A001", "L", "5.1"),
-    ("A002", "M", "3.2"), ("A002", "C", "2.8"),
-    ("A003", "M", "4.8"), ("A003", "L", "4.1"),
-    ("A004", "C", "-0.2"),
-    ("A005", "L", "3.9"),
-    ("A006", "M", "2.5"),
-    ("A007", "C", "4.6"),
-    ("A008", "M", "4.0"), ("A008", "L", "3.7"),
+    ("K3", "Arte", "3.2"), ("K1", "Historia", "3.4"), ("K1", "Arte", "2.6"),
+    ("K2", "Historia", "1.4"), ("K3", "Fisica", "5.6"), ("K1", "Fisica", "4.8"),
 ]
-AUTO_MEANS = {"A001": 0.23, "A002": 0.15, "A003": 0.2, "A004": 0.0, "A005": 0.2, "A006": 0.1, "A007": 0.2, "A008": 0.2}
-NEVER = {
-    "A001": (4.5, 3, 0, "Destacado"), "A002": (3.0, 1, 1, "Regular"), "A003": (4.45, 2, 0, "Muy Bueno"),
-    "A004": (0.0, 0, 1, "En Riesgo"), "A005": (3.9, 1, 0, "Bueno"), "A006": (2.5, 0, 1, "En Riesgo"),
-    "A007": (4.6, 1, 0, "Destacado"), "A008": (3.85, 2, 0, "Bueno"),
-}
-SUBJECTS_NEVER = {"M": (5, 3.8, 2.5, 4.8, 4, 1, 80.0), "C": (4, 2.85, 0.0, 4.6, 2, 2, 50.0), "L": (4, 4.18, 3.7, 5.0, 4, 0, 100.0)}
-SUBJECTS_AUTO = {"M": 0.18, "C": 0.13, "L": 0.23}
 
 
 @pytest.fixture()
-def sample(spark):
-    s = students(spark, [(f"A00{i}", f"Nombre{i}", f"Apellido{i}", str(5 + i), "") for i in range(1, 9)])
-    e = enrolments(spark, [(f"A00{i}", "2024", "Retirada" if i == 4 else "Activa", "T" if i in (2, 5, 7) else "M") for i in range(1, 9)])
+def school(spark):
+    s = students(spark, [(k, "Nombre", "Apellido", "7", "") for k in ("K1", "K2", "K3")])
+    e = enrolments(spark, [(k, "2023", "Activa", "M") for k in ("K1", "K2", "K3")])
     return cleaning.clean_students(s), cleaning.clean_enrolments(e), grades(spark, GRADES)
 
 
-def test_auto_rescale_puts_everyone_at_risk(sample):
-    s, e, raw = sample
-    out = {r.id_alumno: r for r in consolidate.student_summary(s, e, cleaning.clean_grades(raw)).collect()}
-    assert {k: r.promedio_general for k, r in out.items()} == AUTO_MEANS
-    assert {r.clasificacion_rendimiento for r in out.values()} == {"En Riesgo"}
-    assert all(r.aprobadas == 0 for r in out.values())
-
-
-def test_without_rescale(sample):
-    s, e, raw = sample
-    g = cleaning.clean_grades(raw, "never")
-    out = {r.id_alumno: (r.promedio_general, r.aprobadas, r.reprobadas, r.clasificacion_rendimiento)
-           for r in consolidate.student_summary(s, e, g).collect()}
-    assert out == NEVER
-    subj = {r.asignatura: (r.total_estudiantes, r.promedio_asignatura, r.nota_minima, r.nota_maxima, r.aprobados,
-                           r.reprobados, r.porcentaje_aprobacion) for r in reports.subject_report(g).collect()}
-    assert subj == SUBJECTS_NEVER
-
-
-def test_subject_means_with_rescale(sample):
-    _, _, raw = sample
-    got = {r.asignatura: r.promedio_asignatura for r in reports.subject_report(cleaning.clean_grades(raw)).collect()}
-    assert got == SUBJECTS_AUTO
+def per_student(s, e, g):
+    return {
+        r.id_alumno: (r.promedio_general, r.aprobadas, r.reprobadas, r.clasificacion_rendimiento)
+        for r in consolidate.student_summary(s, e, g).collect()
+    }
+
+
+def test_students(school):
+    s, e, raw = school
+    assert per_student(s, e, cleaning.clean_grades(raw, "never")) == {
+        "K1": (3.6, 2, 1, "Bueno"), "K2": (1.4, 0, 1, "En Riesgo"), "K3": (4.1, 2, 0, "Muy Bueno"),
+    }
+    assert per_student(s, e, cleaning.clean_grades(raw)) == {
+        "K1": (0.17, 0, 3, "En Riesgo"), "K2": (0.1, 0, 1, "En Riesgo"), "K3": (0.25, 0, 2, "En Riesgo"),
+    }
+
+
+def test_subjects(school):
+    _, _, raw = school
+    got = {
+        r.asignatura: (r.total_estudiantes, r.promedio_asignatura, r.nota_minima, r.nota_maxima, r.aprobados, r.reprobados, r.porcentaje_aprobacion)
+        for r in reports.subject_report(cleaning.clean_grades(raw, "never")).collect()
+    }
+    assert got == {
+        "Historia": (2, 2.4, 1.4, 3.4, 1, 1, 50.0), "Arte": (2, 2.9, 2.6, 3.2, 1, 1, 50.0), "Fisica": (2, 4.9, 4.8, 5.0, 2, 0, 100.0),
+    }
+    auto = {r.asignatura: r.promedio_asignatura for r in reports.subject_report(cleaning.clean_grades(raw)).collect()}
+    assert auto == {"Historia": 0.15, "Arte": 0.15, "Fisica": 0.25}

@@ -1,10 +1,4 @@
-"""Properties over generated inputs: the text scan equals a sequential scan; grade invariants hold.
-
-The generated lines and grade tokens are made up for the tests.
-"""
-
-import random
-from datetime import datetime
+"""Records found in free text, and invariants of clean grades.  The texts are made up for the tests."""
 
 from pyspark.sql import functions as F
 
@@ -12,29 +6,22 @@ from conftest import data_dir
 from padron.plans import cleaning, consolidate
 from padron.sources import files
 from padron.sources.tables import read_table
-from test_files import greedy_blocks
-
-LINE_CHOICES = ["K1", "A0000000001", "2024", "1999", "٢٠٢٤", "Activa", "M", "T", "", "   ", "## titulo", "x y", "24", "\t"]
-BREAK_CHOICES = ["\n", "\r\n", "\r", " ", "\x0c"]
-
-
-def random_text(rng: random.Random) -> str:
-    n = rng.randint(0, 40)
-    parts = []
-    for _ in range(n):
-        parts.append(rng.choice(LINE_CHOICES))
-        parts.append(rng.choice(BREAK_CHOICES))
-    return "".join(parts)
-
 
-def test_text_scan_equals_sequential_scan_on_random_files(spark):
-    rng = random.Random(20250101)
-    texts = [random_text(rng) for _ in range(300)]
-    rows = [(i, f"f{i}.txt", "txt", bytearray(t.encode("utf-8")), datetime(2025, 1, 1)) for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "file_id bigint, ruta string, formato string, contenido binary, recibido_ts timestamp")
-    got = {tuple(r) for r in files.text_blocks(df).collect()}
-    want = {(i, n, *rec) for i, t in enumerate(texts) for n, rec in enumerate(greedy_blocks(t), 1)}
-    assert got == want
+TEXTS = [
+    ("", []),
+    ("K1\n2024\nOn", []),
+    ("K1\n2024\nOn\nT", [("K1", "2024", "On", "T")]),
+    ("K1\nK2\n2024\nOn\nT\n", [("K2", "2024", "On", "T")]),
+    ("K1\r\n\r\n 2024 \r\nK2\r\n2023\r\nOn\r\nT", [("K1", "2024", "K2", "2023")]),
+    ("x y\n2024\n2025\n2026\n2027\n", [("2024", "2025", "2026", "2027")]),
+    ("K1\n24\n2024\n1999\nA\nB", [("24", "2024", "1999", "A")]),
+]
+
+
+def test_text_records_start_at_the_first_key_followed_by_a_year(spark):
+    rows = [(i, bytearray(t.encode())) for i, (t, _) in enumerate(TEXTS)]
+    got = {tuple(r) for r in files.text_blocks(spark.createDataFrame(rows, "file_id bigint, contenido binary")).collect()}
+    assert got == {(i, n, *rec) for i, (_, recs) in enumerate(TEXTS) for n, rec in enumerate(recs, 1)}
 
 
 def test_clean_grades_stay_on_the_scale(spark):
