@@ -49,7 +49,7 @@ class Locations:
 
     @property
     def ledger(self) -> str:
-        return f"{self.root}/state/etl_monitor"
+        return f"{self.root}/state/run_ledger"
 
     @property
     def events(self) -> str:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,18 +61,3 @@ def output_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return _shared_root(spark) + "/padron-output"
-
-
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the output folder for one run of ``name``."""
-    return f"{output_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """A filesystem path for a ``file:`` URI (used only by tests and tools)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

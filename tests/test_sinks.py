@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
@@ -106,9 +107,40 @@ def test_full_refresh_twice_leaves_one_ledger_row(spark, scratch):
     row = refresh.full_refresh(spark, raw, loc, "run-1", "2025-01-01T00:00:00.000000", "2025-01-01T00:00:10.000000").first()
     again = refresh.full_refresh(spark, raw, loc, "run-1", "2025-01-01T00:00:00.000000", "2025-01-01T00:00:11.000000").first()
     assert row.status == "OK" and again.duration_s == 11.0
-    assert spark.read.parquet(loc.ledger).count() == 1
+    assert ledger.read_ledger(spark, loc.ledger).count() == 1
+    assert spark.table("padron_refresh.etl_monitor").first().duration_s == 11.0
     assert spark.read.json(loc.events).where(F.col("event").isNull()).count() == 2
     c = refresh.clean(raw)
     assert spark.table("padron_refresh.dataset_final").count() == consolidate.student_summary(c.students, c.enrolments, c.grades).count()
     assert row.final_rows == spark.table("padron_refresh.dataset_final").count()
     assert row.clean_rows_alumnos == cleaning.clean_students(raw.students).count()
+
+
+def test_stopped_ledger_write_keeps_earlier_runs(spark, scratch):
+    path = os.path.join(scratch, "ledger")
+    ledger.store_ledger_rows(spark, spark.createDataFrame([("r1", "OK")], "run_id string, status string"), path)
+    broken = spark.range(3).select(F.when(F.col("id") < 2, "r1").otherwise(F.raise_error(F.lit("stopped"))).alias("run_id"))
+    with pytest.raises(Exception, match="stopped"):
+        ledger.store_ledger_rows(spark, broken, path)
+    assert [(r.run_id, r.status) for r in ledger.read_ledger(spark, path).collect()] == [("r1", "OK")]
+
+
+@pytest.mark.parametrize("fault", ["missing column", "extract", "export"])
+def test_failed_run_is_recorded_with_the_counts_reached(spark, scratch, monkeypatch, fault):
+    def fail(*_, **__):
+        raise OSError("disk is full")
+
+    raw = refresh.RawSources(students(spark, [("A1", "N", "A", "7", "")]), grades(spark, [("A1", "M", "4.0")]), enrolments(spark, [("A1", "2024", "On", "M")]))
+    if fault == "missing column":
+        raw = refresh.RawSources(raw.students, raw.grades.drop("nota"), raw.enrolments)
+    elif fault == "extract":
+        monkeypatch.setattr(refresh, "extract_stage", fail)
+    else:
+        monkeypatch.setattr(publish, "export_csv", fail)
+    loc = Locations(scratch, "padron_failed")
+    row = refresh.full_refresh(spark, raw, loc, "run-1").first()
+    reached = 1 if fault == "export" else None
+    assert (row.status, row.clean_rows_alumnos, row.final_rows, row.mongo_docs_prepared) == ("FAILED", reached, reached, None)
+    assert ledger.read_ledger(spark, loc.ledger).count() == 1
+    message = spark.read.json(loc.events).where("status = 'FAILED'").first().msg
+    assert ("nota" if fault == "missing column" else "disk is full") in message
