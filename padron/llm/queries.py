@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from padron.llm import exact_copies, line_templates, main_text, mixing, near_copies, neighbours, repeated_passages
 from padron.llm import sampled_pieces, token_counts, toxicity
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,8 +58,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled four fifths that are not held out."""
     docs = _table(spark, tables_dir, "documents")
-    model = toxicity.fit(docs.where(~HELD_OUT), _table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).select("doc_id", HELD_OUT.alias("held_out"), "score", "predicted", "segments")
+    model = toxicity.fit(docs.where(f"NOT ({HELD_OUT})"), _table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted", "segments")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
