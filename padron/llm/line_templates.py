@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from padron.llm.storage import stored
+
 LEADING_WORDS = 2
 LEAST_DOCS = 5
 MOST_REMOVED = 0.5
@@ -20,20 +22,26 @@ QUARTERS = 4
 
 def template_hashes(line: Column, leading: int = LEADING_WORDS) -> Column:
     """Hashes of the templates a line belongs to: the line itself, and one for each open quarter."""
-    masked = F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")
+    words = F.split(F.trim(line), r"\s+")
+    masked = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    # Most lines hold no digit, and one search of the whole line tells.
+    masked = F.when(line.rlike("[0-9]"), masked).otherwise(words)
 
     def of(words: Column) -> Column:
         n = F.size(words)
         rest = n - leading
         cut = [leading + F.floor(rest * q / QUARTERS).cast("int") for q in range(QUARTERS + 1)]
-        exact = F.xxhash64(n, words)
-        open_ = [
-            F.xxhash64(n, F.lit(q), F.slice(words, 1, cut[q]), F.slice(words, cut[q + 1] + 1, F.greatest(n - cut[q + 1], F.lit(0))))
-            for q in range(QUARTERS)
-        ]
-        return F.when(rest >= 2 * QUARTERS, F.array(exact, *open_)).otherwise(F.array(exact))
+        parts = F.array(
+            F.xxhash64(F.slice(words, 1, leading)),
+            *[F.xxhash64(F.slice(words, cut[q] + 1, cut[q + 1] - cut[q])) for q in range(QUARTERS)],
+        )
+        # Each word is hashed once; templates combine the hashes of their parts.
+        combined = F.transform(F.array(parts), lambda h: F.array(
+            F.xxhash64(n, h), *[F.xxhash64(n, F.lit(q), *[h[i] for i in range(QUARTERS + 1) if i != q + 1]) for q in range(QUARTERS)]
+        ))
+        return F.when(rest >= 2 * QUARTERS, F.get(combined, 0)).otherwise(F.array(F.xxhash64(n, words)))
 
-    return F.get(F.transform(F.array(F.split(masked, r"\s+")), of), 0)
+    return F.get(F.transform(F.array(masked), of), 0)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,15 +54,15 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts stay null.  Repeated rows are treated alike, and an id given twice counts as two documents.
     """
     lines = F.split(F.col(text_col), "\n")
-    keys = docs.select(
+    keys = stored(docs.where(F.col(text_col).isNotNull()).select(
         F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("doc"),
         F.transform(lines, lambda s: F.when(F.trim(s) != "", template_hashes(s)).otherwise(F.array().cast("array<bigint>"))).alias("keys"),
-    ).where(F.col("keys").isNotNull())
+    ))
     recurring = (
         keys.select(F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
         .groupBy("key").count().where(F.col("count") >= least_docs).select("key")
     )
-    found = keys.dropDuplicates(["doc"]).select("doc", F.posexplode("keys").alias("line", "keys"))
+    found = keys.select("doc", F.posexplode("keys").alias("line", "keys"))
     found = found.select("doc", "line", F.explode("keys").alias("key")).join(recurring, "key")
     found = found.groupBy("doc").agg(F.collect_set("line").alias("drop"))
 
