@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine with a forest of random-projection trees.
 
-Trees are grown on a bounded sample: every node splits its vectors by the plane half-way
-between two of them.  All rows are then filed under one leaf in each tree.  A query walks all
+Trees are grown on a bounded sample to a fixed depth: every node halves its vectors along the
+line through two of them.  All rows are then filed under one leaf in each tree.  A query walks all
 trees with one priority queue, always taking the branch nearest to it, until the leaves reached
 hold enough rows.  Queries and rows meet leaf by leaf, in blocks of bounded
 size, and candidates are ranked by their exact cosine.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from padron.llm.storage import stored
 
 SAMPLE_ROWS = 50_000
-LEAF_ROWS = 256
+DEPTH = 6
 TREES = 8
 SHARE = 1.4
 BLOCK_ROWS = 20_000
@@ -29,16 +29,16 @@ BLOCK_ROWS = 20_000
 class Tree:
     """Planes of one tree; children are node numbers, or ~leaf for leaves."""
 
-    def __init__(self, points: np.ndarray, leaf_rows: int, rng: np.random.Generator):
+    def __init__(self, points: np.ndarray, depth: int, rng: np.random.Generator):
         self.planes: list[np.ndarray] = []
         self.offsets: list[float] = []
         self.children: list[list[int]] = []
         self.weights: list[float] = []
-        self.root = self._grow(points, np.arange(len(points)), leaf_rows, rng)
+        self.root = self._grow(points, np.arange(len(points)), depth, rng)
         self.total = max(1, len(points))
 
-    def _grow(self, points: np.ndarray, rows: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> int:
-        if len(rows) > leaf_rows:
+    def _grow(self, points: np.ndarray, rows: np.ndarray, depth: int, rng: np.random.Generator) -> int:
+        if depth and len(rows) > 1:
             for _ in range(4):
                 a, b = points[rng.choice(rows, 2, replace=False)]
                 side = points[rows] @ (a - b)
@@ -49,7 +49,7 @@ class Tree:
                     self.planes.append(a - b)
                     self.offsets.append(offset)
                     self.children.append([0, 0])
-                    self.children[node] = [self._grow(points, rows[~right], leaf_rows, rng), self._grow(points, rows[right], leaf_rows, rng)]
+                    self.children[node] = [self._grow(points, rows[half], depth - 1, rng) for half in (~right, right)]
                     return node
         self.weights.append(len(rows))
         return ~(len(self.weights) - 1)
@@ -110,7 +110,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * sample_rows / every)
     points = _unit(np.array([r["v"] for r in picked.select("v").limit(2 * sample_rows).collect()] or [[1.0] * size["n"]], float))
     rng = np.random.default_rng(0)
-    forest = rows.sparkSession.sparkContext.broadcast([Tree(points, LEAF_ROWS, rng) for _ in range(trees)])
+    forest = rows.sparkSession.sparkContext.broadcast([Tree(points, DEPTH, rng) for _ in range(trees)])
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -134,7 +134,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(int(blocks - 1)))))
 
     def rank(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        asked, near, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(a) and len(b):
             b = b.sort_values("id")
             x, ids = _unit(np.stack(b["v"].to_numpy())), b["id"].to_numpy()
@@ -146,8 +146,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
                     # Rows within rounding of the k-th stay, so that ties are settled by the exact score.
                     least = np.partition(s, -k)[-k] - 1e-9 if len(s) > k else -np.inf
                     top = np.flatnonzero((s >= least) & (s > -np.inf))
-                    out.append(pd.DataFrame({"query_id": q, "vec_id": ids[top], "near": s[top]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "near": []})
+                    asked.append(np.full(len(top), q))
+                    near.append(ids[top])
+                    scores.append(s[top])
+        return pd.DataFrame({"query_id": np.concatenate(asked), "vec_id": np.concatenate(near), "near": np.concatenate(scores)})
 
     key = ["tree", "leaf", "block"]
     found = asked.groupBy(*key).cogroup(filed.groupBy(*key)).applyInPandas(rank, "query_id long, vec_id long, near double")
