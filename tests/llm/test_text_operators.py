@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 
-from padron.llm import exact_copies, mixing, repeated_passages, sampled_pieces
+from padron.llm import exact_copies, line_templates, mixing, neighbours, repeated_passages, sampled_pieces
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -35,3 +35,26 @@ def test_draws_are_distinct_and_complete():
     log_p = np.log(np.array([[0.6, 0.4], [0.7, 0.3]]))
     found, bound = sampled_pieces.draw(log_p, sampled_pieces.cumulative(log_p), np.arange(2), 9, np.random.default_rng(0))
     assert len({tuple(c) for c, _, _ in found}) == 4 and bound == -np.inf
+
+
+def test_nearest_vectors_match_brute_force(spark):
+    x = np.random.default_rng(3).normal(size=(60, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(60, x[0].tolist()), (61, None), (62, [0.0] * 4), (63, [1.0, None, 0.0, 0.0]), (64, [float("nan")] * 4)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # With this share every leaf is searched.
+    found = neighbours.nearest(vectors, vectors.where("vec_id IN (0, 7, 62)"), share=100.0).collect()
+    unit = np.vstack([x, x[:1]])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for query in (0, 7):
+        score = unit @ unit[query]
+        score[query] = -np.inf
+        got = sorted((r["rank"], r.vec_id) for r in found if r.query_id == query)
+        assert got == list(enumerate(np.lexsort((np.arange(61), -score.round(12)))[:5].tolist(), 1))
+    assert {r.query_id for r in found} == {0, 7}
+
+
+def test_lines_of_one_template_go_and_others_stay(spark):
+    own = ["birds sing", "rain falls", "bread bakes", "ships sail", "stars shine"]
+    rows = [(i, f"{line} in a place of its own\nPage {i} of 9\n", "x") for i, line in enumerate(own)] + [(8, None, None), (9, "", None)]
+    got = {r.row.doc_id: (r.text, r.n_removed) for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (f"{line} in a place of its own\n", 1) for i, line in enumerate(own)} | {8: (None, 0), 9: ("", 0)}
