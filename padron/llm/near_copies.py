@@ -7,7 +7,9 @@ Shingles are dealt into bins and each bin gives one sample, so a text is hashed
 all, not once per sample.  Samples are banded, eight to a band, so that texts that only share a
 passage seldom meet.  Documents that share a band are compared in full with members of the band
 chosen by hash: with one at first, which settles groups of copies of any size, then with more in
-the bands that are still divided, until these give no further link.
+the bands that are still divided.  Once these give no further link, or few pairs are left, a last
+pass compares every two texts that share a band and are not linked by then.  Texts whose total weights
+differ too much to be near copies are never compared.
 """
 
 from __future__ import annotations
@@ -125,36 +127,38 @@ def inverse_frequencies(rows: DataFrame) -> np.ndarray:
     return 1 + rarity / max(rarity.max(), 1e-9)
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per distinct id: doc_id, group_id (smallest id of its group), group_size and kept.
+def _linked_texts(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Rows as (id, t, same) and texts as (same, root).
 
-    Documents are linked when the weighted Jaccard similarity of their shingles reaches
-    ``similarity``, and groups are chains of links.  Case and the kind of white space don't matter.
-    Texts without words (null, empty) form one group.  An id given twice counts once, with the
-    first of its texts in text order.
+    ``t`` hashes the text as it is and ``same`` its words; texts with one ``root`` are near copies.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.withColumn("t", F.xxhash64("text"))
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(rows))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same, keys = [], []
+            same, weights, keys = [], [], []
             for text in batch.column("text"):
                 words, codes = word_codes(text.as_py())
-                same.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
-                keys.append(bands(samples(*shingles(codes, idf.value))))
+                same.append(int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True))
+                h, w = shingles(codes, idf.value)
+                weights.append(float(w.sum()))
+                keys.append(bands(samples(h, w)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["id", "same", "keys"]
+                [batch.column("id"), batch.column("t"), pa.array(same, pa.int64()), pa.array(weights, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "t", "same", "weight", "keys"],
             )
 
-    signed = stored(rows.mapInArrow(sign, "id long, same binary, keys array<bigint>"))
-    first = signed.groupBy("id").agg(F.min("same").alias("same"))
-    texts = stored(signed.groupBy("same").agg(F.min("id").alias("id"), F.min("keys").alias("keys")))
-    buckets = texts.select("id", F.explode("keys").alias("key"))
+    signed = stored(rows.mapInArrow(sign, "id long, t long, same long, weight double, keys array<bigint>"))
+    texts = stored(signed.groupBy("same").agg(F.min(F.struct("id", "t")).alias("row"), F.min("weight").alias("weight"), F.min("keys").alias("keys")))
+    buckets = texts.select(F.col("same").alias("id"), "weight", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     buckets = stored(buckets.join(shared, "key"))
     # Only texts that share a band are compared; they are set aside once.
-    candidates = stored(rows.join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]))
+    met = texts.join(buckets.select(F.col("id").alias("same")).distinct(), "same").select("same", F.col("row.id").alias("i"), F.col("row.t").alias("u"))
+    candidates = rows.join(met, F.col("id").eqNullSafe(F.col("i")) & (F.col("t") == F.col("u")))
+    candidates = stored(candidates.select(F.col("same").alias("id"), "text").dropDuplicates(["id"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -174,31 +178,64 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             ]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    links, roots, turn = None, None, 0
-    while True:
+    # The lighter text's weight over the heavier one's is the most that their similarity can be.
+    alike = F.least("weight", "p.weight") >= F.greatest("weight", "p.weight") * (similarity * (1 - 1e-9))
+    total = buckets.count()
+    links, roots, turn, last, some = None, None, 0, False, False
+    while not last:
         open_ = buckets.withColumn("root", F.col("id"))
         if roots is not None:
             known = roots.select("id", F.col("root").alias("r"))
-            open_ = buckets.join(known, "id", "left").select("key", "id", F.coalesce("r", "id").alias("root"))
-        # Bands whose members are all linked already need nothing more.
-        picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS if turn else 1)]
-        pivots = open_.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("pivots"), F.min("root").alias("x"), F.max("root").alias("y"))
-        pivots = pivots.where("x <> y").select("key", F.explode("pivots").alias("p"))
-        pairs = open_.join(pivots, "key").where("root <> p.root").select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+            open_ = buckets.join(known, "id", "left").select("key", "id", "weight", F.coalesce("r", "id").alias("root"))
+        member = F.struct("id", "root", "weight")
+        if turn:
+            # Of two texts with different roots, one at least is outside the band's most common root.
+            divided = open_.groupBy("key", "root").count().groupBy("key").agg(
+                F.max(F.struct("count", "root")).alias("most"), F.sum("count").alias("n")
+            ).where("n > most.count")
+            left = divided.agg(F.sum((F.col("n") - F.col("most.count")) * F.col("n"))).first()[0]
+            if not left:
+                break
+            # The last pass comes as soon as it needs no more pairs than one with chosen members may.
+            last = left <= PIVOTS * total or turn > 1 and not some
+        if last:
+            outside = open_.join(divided.select("key", F.col("most.root").alias("common")), "key").where("root <> common")
+            pivots = outside.select("key", member.alias("p"))
+        else:
+            # Bands whose members are all linked already need nothing more.
+            picks = [F.min_by(member, F.xxhash64("id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS if turn else 1)]
+            pivots = open_.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("pivots"), F.min("root").alias("x"), F.max("root").alias("y"))
+            pivots = pivots.where("x <> y").select("key", F.explode("pivots").alias("p"))
+        pairs = open_.join(pivots, "key").where((F.col("root") != F.col("p.root")) & alike)
+        pairs = pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
         pairs = pairs.join(candidates.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
         pairs = pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("t")), "b").select("a", "b", "s", "t")
         found = stored(pairs.mapInArrow(compare, "a long, b long"))
         turn += 1
-        if not found.isEmpty():
+        some = not found.isEmpty()
+        if some:
             links = found if links is None else links.union(found)
             roots = components(links)
-        elif turn > 1:
-            break
-
-    texts = texts.select("same", F.col("id").alias("text_id"))
-    if roots is not None:
-        texts = texts.join(roots, F.col("text_id") == F.col("id"), "left").select("same", F.coalesce("root", "text_id").alias("text_id"))
-    sizes = first.groupBy("same").count().join(texts, "same").groupBy("text_id").agg(F.sum("count").alias("group_size"))
-    return first.join(texts, "same").join(sizes, "text_id").select(
-        F.col("id").alias("doc_id"), F.col("text_id").alias("group_id"), "group_size", (F.col("id") == F.col("text_id")).alias("kept")
+
+    texts = texts.select("same")
+    if roots is None:
+        return signed.select("id", "t", "same"), texts.withColumn("root", F.col("same"))
+    roots = roots.select(F.col("id").alias("same"), "root")
+    return signed.select("id", "t", "same"), texts.join(roots, "same", "left").select("same", F.coalesce("root", "same").alias("root"))
+
+
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row per distinct id: doc_id, group_id (smallest id of its group), group_size and kept.
+
+    Documents are linked when the weighted Jaccard similarity of their shingles reaches
+    ``similarity``, and groups are chains of links.  Case and the kind of white space don't matter.
+    Texts without words (null, empty) form one group.  An id given twice counts once, with the
+    first of its texts by hash.
+    """
+    rows, texts = _linked_texts(docs, id_col, text_col, similarity)
+    first = rows.groupBy("id").agg(F.min("same").alias("same"))
+    sizes = first.groupBy("same").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).join(texts, "same")
+    sizes = sizes.groupBy("root").agg(F.sum("n").alias("group_size"), F.min("least").alias("group_id"))
+    return first.join(texts.join(sizes, "root"), "same").select(
+        F.col("id").alias("doc_id"), "group_id", "group_size", F.col("id").eqNullSafe(F.col("group_id")).alias("kept")
     )

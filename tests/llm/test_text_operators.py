@@ -1,10 +1,11 @@
 """Text operators on small made-up rows, against plain Python."""
 
 import hashlib
+import itertools
 
 import numpy as np
 
-from padron.llm import exact_copies, line_templates, mixing, neighbours, repeated_passages, sampled_pieces
+from padron.llm import exact_copies, line_templates, mixing, near_copies, neighbours, repeated_passages, sampled_pieces
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -58,3 +59,24 @@ def test_lines_of_one_template_go_and_others_stay(spark):
     rows = [(i, f"{line} in a place of its own\nPage {i} of 9\n", "x") for i, line in enumerate(own)] + [(8, None, None), (9, "", None)]
     got = {r.row.doc_id: (r.text, r.n_removed) for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: (f"{line} in a place of its own\n", 1) for i, line in enumerate(own)} | {8: (None, 0), 9: ("", 0)}
+
+
+def test_near_copies_in_crowded_bands_are_all_found(spark):
+    # Made-up texts in pairs: all share most of their words, and only the two of a pair reach the least similarity.
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(chr(97 + c) for c in rng.integers(0, 26, 7))
+    base, rows = [word() for _ in range(400)], []
+    for pair in range(150):
+        own = [word() for _ in range(4)]
+        rows += [(2 * pair + i, " ".join(base + own + [word() for _ in range(24)]), None) for i in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    idf = near_copies.inverse_frequencies(docs)
+    parts = [near_copies.shingles(near_copies.word_codes(text)[1], idf) for _, text, _ in rows]
+    keys = [set(near_copies.bands(near_copies.samples(*p))) for p in parts]
+    root = list(range(len(rows)))
+    for i, j in itertools.combinations(root[:], 2):
+        if keys[i] & keys[j] and near_copies.weighted_jaccard(parts[i], parts[j]) >= near_copies.SIMILARITY:
+            a, b = sorted((root[i], root[j]))
+            root = [a if r == b else r for r in root]
+    assert len(set(root)) > 100
+    assert {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()} == dict(enumerate(root))
