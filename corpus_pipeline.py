@@ -30,18 +30,17 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    kept = near_copies.near_copy_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return near_copies.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in training order: files and the rows in them follow the mixing schedule."""
+    """All documents with their place in training order: by slot, then by offset."""
     return mixing.in_mixed_order(docs, mixing.tempered_weights(docs))
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two distinct random segmentations of each document."""
-    return sampled_pieces.sample_pieces(docs, tokenizer_model())
+    """Two distinct random segmentations of each document, with its place in training order."""
+    return sampled_pieces.sample_pieces(docs, tokenizer_model(), keep=("slot", "offset"))
 
 
 STAGES = [
@@ -54,10 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stages one after another over ``documents``; results go to the shared checkpoint folder."""
+    """The stages one after another over ``documents``; results go to the shared checkpoint folder.
+
+    The last result is returned in training order, which files alone do not keep when they are read.
+    """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
-    return docs
+    return docs.orderBy("slot", "offset", "doc_id", "sample")

@@ -121,6 +121,6 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float], **options) -> DataFrame:
-    """The rows of ``docs`` with their own columns, partitioned and sorted in mixed order."""
+    """The rows of ``docs`` with their own columns, slot and offset, partitioned and sorted in mixed order."""
     mixed = mix_sources(docs, weights, **options)
-    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select("row.*")
+    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select("row.*", "slot", "offset")

@@ -239,3 +239,17 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return first.join(texts.join(sizes, "root"), "same").select(
         F.col("id").alias("doc_id"), "group_id", "group_size", F.col("id").eqNullSafe(F.col("group_id")).alias("kept")
     )
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row of each group of near copies, with all its columns: the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts with one id or none all stay.  Null ids come last.
+    """
+    rows, texts = _linked_texts(docs, id_col, text_col, similarity)
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "t"))
+    kept = rows.groupBy("same").agg(first.alias("row")).join(texts, "same").groupBy("root").agg(F.min("row").alias("row"))
+    kept = kept.select(F.col("row.id").alias("i"), F.col("row.t").alias("u"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("t"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("i")) & (F.col("t") == F.col("u")), "left_semi")
+    return rows.dropDuplicates(["id", "t"]).select("row.*")

@@ -253,8 +253,8 @@ def word_lattices(model: bytes) -> WordLattices:
 
 
 def sample_pieces(docs: DataFrame, model: bytes, samples: int = SAMPLES, seed: int = 0, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """``samples`` rows per input row: doc_id, sample (from 1), log_prob, log_inclusion, n_tokens, pieces.
+                  text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``samples`` rows per input row: doc_id, the columns ``keep``, sample (from 1), log_prob, log_inclusion, n_tokens, pieces.
 
     The segmentations of a row are distinct and cover its whole text; a text with fewer possible
     ones gives those.  Null and empty texts give one row without pieces.  ``log_inclusion`` is the log of the
@@ -286,19 +286,19 @@ def sample_pieces(docs: DataFrame, model: bytes, samples: int = SAMPLES, seed: i
                 columns = list(zip(*out)) or [()] * 4
                 ends = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row, pa.int64()))]
+                    [part.column(c).take(pa.array(row, pa.int64())) for c in ("doc_id", *keep)]
                     + [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.float64(), pa.float64(), pa.int32()))]
                     + [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))],
-                    ["doc_id", "sample", "log_prob", "log_inclusion", "n_tokens", "pieces"],
+                    ["doc_id", *keep, "sample", "log_prob", "log_inclusion", "n_tokens", "pieces"],
                 )
 
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"), *keep,
     )
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("doc_id", *keep))
     return rows.mapInArrow(
-        sample, f"doc_id {kind}, sample int, log_prob double, log_inclusion double, n_tokens int, pieces array<int>"
+        sample, f"{kinds}, sample int, log_prob double, log_inclusion double, n_tokens int, pieces array<int>"
     )
 
 

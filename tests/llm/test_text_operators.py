@@ -5,6 +5,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from padron.llm import exact_copies, line_templates, mixing, near_copies, neighbours, repeated_passages, sampled_pieces
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -80,3 +81,17 @@ def test_near_copies_in_crowded_bands_are_all_found(spark):
             root = [a if r == b else r for r in root]
     assert len(set(root)) > 100
     assert {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs).collect()} == dict(enumerate(root))
+
+
+def test_different_texts_with_one_id_or_none_stay(spark):
+    rows = [(1, "one red fox ran over the hill", "a"), (1, "ships sail at dawn", "b"), (None, "rain falls", "c"), (None, "bread bakes", "d"), (2, "One red fox ran over the hill", "e")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.kept for r in left.collect()) == ["a", "b", "c", "d"]
+
+
+def test_segmentations_carry_the_training_order(spark):
+    docs = spark.createDataFrame([(i, "word " * i, "ab"[i % 2]) for i in range(1, 9)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    places = {(r.doc_id, r.slot, r.offset) for r in mixed.collect()}
+    got = corpus_pipeline.sample_segmentations(spark, mixed, "").collect()
+    assert len(places) == 8 and {(r.doc_id, r.slot, r.offset) for r in got} == places
