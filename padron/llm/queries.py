@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm import exact_copies, line_templates, main_text, mixing, near_copies, neighbours, repeated_passages
-from padron.llm import sampled_pieces, token_counts, toxicity
+from padron.llm import disclosure, exact_copies, fill_in_middle, filter_audit, line_templates, main_text, mixing, near_copies, neighbours
+from padron.llm import repeated_passages, sampled_pieces, token_counts, toxicity
 
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
@@ -81,3 +81,29 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
     """Each document without the lines whose template recurs across documents."""
     lines = line_templates.drop_recurring_lines(_table(spark, tables_dir, "documents"))
     return lines.select("row.doc_id", "n_lines", "n_removed", "text")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with hashes of the result and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, step by step, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, counted by kind and as spans, with the words that would reveal it."""
+    found = disclosure.remove_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = list(disclosure.PATTERNS)
+    items = F.filter("spans", lambda s: s["kind"] < len(kinds))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(kinds)]
+    return found.select(
+        "row.doc_id", *counts, F.sha2(disclosure.spans_as_text(items), 256).alias("base_sha256"), disclosure.spans_as_text(F.col("spans")).alias("spans")
+    )
