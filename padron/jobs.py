@@ -696,3 +696,79 @@ def grade_bands_per_term(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subject_report_per_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-subject report split by the students' campus."""
     return reports.subject_report_per_campus(_grades(spark, tables_dir), _students(spark, tables_dir))
+
+
+def daily_run_monitor(spark: SparkSession, tables_dir: str, now_ts: str = NOW_TS, root: str | None = None) -> DataFrame:
+    """Publish the run ledger as table etl_monitor and report each day's runs."""
+    from padron.plans import ledger
+
+    updates = _raw(spark, tables_dir, "etl_monitor_updates")
+    ledger.publish_ledger(ledger.fold_ledger_writes(updates, now_ts), _locations(spark, root, "daily_run_monitor").table("etl_monitor"))
+    return ledger.daily_runs(updates, now_ts)
+
+
+def backfill_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The counts of a full refresh on the evening of each day with arrivals, written to the run ledger."""
+    from padron.plans import backfill, ledger
+
+    loc = _locations(spark, root, "backfill_daily_runs")
+    days = backfill.daily_runs_to_date(spark, _files(spark, tables_dir), loc).checkpoint()
+    ledger.store_ledger_rows(spark, backfill.ledger_rows(days), loc.ledger)
+    return days
+
+
+# ---------------------------------------------------------------- follow-up
+
+GRADES_PER_PAGE = 1000
+
+
+def grade_pages_per_student(spark: SparkSession, tables_dir: str, per_page: int = GRADES_PER_PAGE) -> DataFrame:
+    """Every key's grades in source order, in pages of bounded length."""
+    from padron.operators.aggregates import pages_in_order
+
+    return pages_in_order(_grades(spark, tables_dir), "id_alumno", "src_pos", reports.GRADE_FIELDS, "calificaciones", per_page)
+
+
+def student_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean student with the person it belongs to."""
+    from padron.plans import identities
+
+    return identities.student_identities(_students(spark, tables_dir))
+
+
+def band_changes_between_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Per student, the band in the previous and the current refresh; the current ones are kept for the next."""
+    from padron.plans import follow_up
+    from padron.sinks.tables import stage_parquet
+
+    current = follow_up.current_bands(_students(spark, tables_dir), _grades(spark, tables_dir))
+    current = stage_parquet(current, _locations(spark, root, "band_changes_between_runs").staging("bandas"))
+    return follow_up.band_changes(_raw(spark, tables_dir, "dataset_final_previo"), current)
+
+
+def mis_scaled_grade_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How grade files on the 0-100 scale distort their students' means and bands."""
+    from padron.plans import follow_up
+
+    return follow_up.mis_scaled_grade_impact(_students(spark, tables_dir), _raw(spark, tables_dir, GRADE_ROWS))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students of each intake year who are enrolled again in later years."""
+    from padron.plans import follow_up
+
+    return follow_up.cohort_retention(_enrolments(spark, tables_dir))
+
+
+def report_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and subject, term means, final mean and whether it is passed."""
+    from padron.plans import follow_up
+
+    return follow_up.report_cards(_students(spark, tables_dir), _grades(spark, tables_dir))
+
+
+def failure_risk_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's risk of failing the fourth term, from the first three."""
+    from padron.plans import follow_up
+
+    return follow_up.failure_risk(_students(spark, tables_dir), _grades(spark, tables_dir))

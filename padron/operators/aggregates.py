@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import tenths
 
 PASS_MARK = 3.0
+STRETCH = 1_000_000
 
 
 def grade_stats(
@@ -34,18 +37,53 @@ def grade_stats(
 
 
 def collect_in_order(
-    df: DataFrame, key: str, order: str, fields: list[str], name: str, keep_order: bool = False
+    df: DataFrame, key: str, order: str, fields: list[str], name: str, keep_order: bool = False,
+    stretch: int = STRETCH, totals: dict[str, tuple[Column, Callable[[str], Column]]] | None = None,
 ) -> DataFrame:
     """Per key, the array of ``fields`` structs sorted by ``order`` ascending.
 
     Repeated rows each appear.  With ``keep_order`` the order column stays as the
-    first struct field.  Rows are hash-partitioned on the key before grouping:
-    collecting arrays on the map side would shuffle the same data plus a sort.
+    first struct field.  A key's rows are collected and sorted in stretches of ``order`` (a unique
+    number), so a task holds at most ``stretch`` rows of a key; a key's array is then put together
+    from its sorted stretches.  ``totals`` are further columns: an aggregate of a stretch, and the function
+    that combines them.  Rows are hash-partitioned before grouping: collecting arrays on the map
+    side would shuffle the same data plus a sort.
     """
+    totals = totals or {}
     packed = F.array_sort(F.collect_list(F.struct(F.col(order), *[F.col(f) for f in fields])))
-    out = df.repartition(key).groupBy(key).agg(packed.alias(name))
-    if not keep_order:
-        out = out.withColumn(
-            name, F.transform(F.col(name), lambda s: F.struct(*[s[f].alias(f) for f in fields]))
-        )
-    return out
+    parts = df.withColumn("_tramo", F.floor(F.col(order) / stretch)).repartition(key, "_tramo").groupBy(key, "_tramo")
+    parts = parts.agg(packed.alias("_filas"), *[first.alias(c) for c, (first, _) in totals.items()])
+    sorted_parts = F.array_sort(F.collect_list(F.struct("_tramo", "_filas")))
+    kept = [order, *fields] if keep_order else fields
+    return parts.repartition(key).groupBy(key).agg(sorted_parts.alias("_tramos"), *[rest(c).alias(c) for c, (_, rest) in totals.items()]).select(
+        key,
+        F.transform(
+            F.flatten(F.transform("_tramos", lambda t: t["_filas"])), lambda s: F.struct(*[s[f].alias(f) for f in kept])
+        ).alias(name),
+        *totals,
+    )
+
+
+def pages_in_order(
+    df: DataFrame, key: str, order: str, fields: list[str], name: str, rows_per_page: int, stretch: int = STRETCH
+) -> DataFrame:
+    """Per key and page, at most ``rows_per_page`` ``fields`` structs in ``order``: key, pagina, paginas and ``name``.
+
+    Every page but a key's last one is full.  A row's place among its key's rows is its place within a
+    stretch of ``order`` plus the rows of earlier stretches, so not even a key with most of the rows is
+    ever numbered or held by one task.
+    """
+    rows = df.select(key, order, *fields, F.floor(F.col(order) / stretch).alias("_tramo"))
+    by_stretch = Window.partitionBy(key).orderBy("_tramo")
+    starts = rows.groupBy(key, "_tramo").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(key).alias("_clave"), F.col("_tramo").alias("_t"),
+        (F.sum("_n").over(by_stretch) - F.col("_n")).alias("_antes"), F.sum("_n").over(Window.partitionBy(key)).alias("_total"),
+    )
+    place = F.row_number().over(Window.partitionBy(key, "_tramo").orderBy(order)) - F.lit(1)
+    rows = rows.withColumn("_lugar", place).join(starts, F.col(key).eqNullSafe(F.col("_clave")) & (F.col("_tramo") == F.col("_t")))
+    page = F.floor((F.col("_antes") + F.col("_lugar")) / rows_per_page) + F.lit(1)
+    rows = rows.withColumn("pagina", page).withColumn("paginas", F.ceil(F.col("_total") / rows_per_page))
+    packed = F.array_sort(F.collect_list(F.struct(order, *fields)))
+    return rows.repartition(key, "pagina").groupBy(key, "pagina").agg(F.first("paginas").alias("paginas"), packed.alias(name)).withColumn(
+        name, F.transform(name, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.bands import classify_bands
 from padron.functions.numbers import mean_hundredths_half_even
-from padron.operators.aggregates import PASS_MARK, grade_stats
+from padron.operators.aggregates import PASS_MARK, STRETCH, grade_stats
 
 KEY = "id_alumno"
 SUMMARY_STATS = [
@@ -42,9 +42,16 @@ def enrolment_rows(enrolments: DataFrame) -> DataFrame:
     )
 
 
-def student_enrolment_fanout(students: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """One row per (student, enrolment) match; one NULL row for a student without any."""
-    return students.join(enrolment_rows(enrolments), KEY, "left")
+def student_enrolment_fanout(students: DataFrame, enrolments: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """One row per (student, enrolment) match; one NULL row for a student without any.
+
+    A frequent enrolment key, such as the blank one, would put all its matches into one task.  Each
+    student is therefore first matched with the stretches of source positions in which it has
+    enrolments, and then with the enrolments themselves by key and stretch.
+    """
+    rows = enrolment_rows(enrolments).withColumn("_tramo", F.floor(F.col("src_pos_matricula") / stretch))
+    stretches = rows.select(KEY, "_tramo").distinct()
+    return students.join(stretches, KEY, "left").join(rows, [KEY, "_tramo"], "left").drop("_tramo")
 
 
 def per_student_stats(grades: DataFrame, mark: float = PASS_MARK) -> DataFrame:
@@ -76,9 +83,8 @@ def student_summary(
     """Each student with each enrolment, six grade statistics and a performance band.
 
     Grades are aggregated per key before joining (map-side partial
-    aggregation), then both left joins run on the student key, so the plan
-    shuffles each input once on that key.
+    aggregation) and joined on the student key; the enrolments multiply the rows last.
     """
-    out = student_enrolment_fanout(students, enrolments).join(per_student_stats(grades, mark), KEY, "left")
+    out = student_enrolment_fanout(student_grade_stats_join(students, grades, mark), enrolments)
     out = out.withColumn("clasificacion_rendimiento", classify_bands(F.col("promedio_general")))
     return out.select(*SUMMARY_COLUMNS)

@@ -34,6 +34,10 @@ def _date(c: str) -> str:
     )
 
 
+def _name(c: str) -> str:
+    return f"nfc_normalize(lower(regexp_replace({c}, '\\s+', ' ', 'g')))"
+
+
 def _half_even(num: str, den: str) -> str:
     q = f"(({num}) // ({den}))"
     r = f"(({num}) % ({den}))"
@@ -440,6 +444,80 @@ SELECT sede, asignatura, CAST(count(DISTINCT id_alumno) AS BIGINT) AS total_estu
        CAST({_half_up('1000 * coalesce(count_if(nota >= 3.0), 0)', 'count(*)')} AS DOUBLE) / 10 AS porcentaje_aprobacion
 FROM g GROUP BY sede, asignatura"""
 
+DAILY_RUN_MONITOR = f"""
+WITH latest AS (
+  SELECT *, CASE WHEN regexp_full_match(start_ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+                 THEN TRY_CAST(start_ts AS TIMESTAMP) END AS inicio,
+         CASE WHEN end_ts IS NULL THEN NULL WHEN start_ts IS NOT NULL AND (duration_s IS NULL OR duration_s = 0)
+              THEN {_seconds('start_ts', 'end_ts')} ELSE duration_s END AS dura
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY update_seq DESC) AS rn FROM etl_monitor_updates) WHERE rn = 1
+), last_ok AS (
+  SELECT CAST(inicio AS DATE) AS dia, final_rows,
+         row_number() OVER (PARTITION BY CAST(inicio AS DATE) ORDER BY inicio DESC NULLS LAST, run_id DESC) AS rn
+  FROM latest WHERE status = 'OK'
+)
+SELECT d.dia, d.corridas, d.exitosas, d.fallidas, d.duracion_media, d.duracion_maxima, o.final_rows AS filas_finales
+FROM (SELECT CAST(inicio AS DATE) AS dia, count(*) AS corridas, CAST(coalesce(count_if(status = 'OK'), 0) AS BIGINT) AS exitosas,
+             CAST(coalesce(count_if(status = 'FAILED'), 0) AS BIGINT) AS fallidas, avg(dura) AS duracion_media, max(dura) AS duracion_maxima
+      FROM latest GROUP BY 1) d
+LEFT JOIN last_ok o ON o.dia IS NOT DISTINCT FROM d.dia AND o.rn = 1"""
+
+STUDENT_IDENTITIES = ALL_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+keys AS (
+  SELECT src_pos, lower(id_alumno) AS k FROM students WHERE id_alumno <> ''
+  UNION ALL
+  SELECT src_pos, concat_ws('|', {_name('nombre')}, {_name('apellido')}, fecha_nacimiento) FROM students
+  WHERE nombre <> '' AND apellido <> '' AND fecha_nacimiento IS NOT NULL
+), links AS (SELECT DISTINCT a.src_pos AS a, b.src_pos AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach AS (SELECT src_pos AS a, src_pos AS b FROM students UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+SELECT s.src_pos, s.id_alumno, min(r.b) AS persona_id, count(*) AS registros
+FROM students s JOIN reach r ON r.a = s.src_pos GROUP BY 1, 2"""
+
+BAND_CHANGES_BETWEEN_RUNS = ALL_CTES + """,
+now_ AS (SELECT DISTINCT id_alumno, clasificacion_rendimiento AS b FROM summary),
+before_ AS (SELECT id_alumno, arg_min(clasificacion_rendimiento, fila_id) AS b FROM dataset_final_previo GROUP BY 1)
+SELECT coalesce(n.id_alumno, p.id_alumno) AS id_alumno, p.b AS banda_anterior, n.b AS banda_actual, coalesce(p.b <> n.b, false) AS cambio
+FROM now_ n FULL JOIN before_ p ON n.id_alumno = p.id_alumno"""
+
+MIS_SCALED_GRADE_IMPACT = ALL_CTES + f""",
+files AS (SELECT src_file, count_if(valor > 5) * 2 > count(valor) AS cien FROM g_parsed GROUP BY 1),
+fixed AS (
+  SELECT g.id_alumno, f.cien AND g.valor IS NOT NULL AS afectada,
+         round_even(least(greatest(CASE WHEN f.cien THEN round_even(g.valor / 20 * 100, 0) / 100 ELSE g.valor END, 0.0), 5.0) * 10, 0) AS d
+  FROM g_parsed g JOIN files f USING (src_file)
+), sums AS (
+  SELECT id_alumno, count_if(afectada) AS afectadas, CAST(sum(CAST(CASE WHEN d IS NOT NULL THEN d END AS BIGINT)) AS BIGINT) AS t, count(d) AS n
+  FROM fixed GROUP BY 1
+), out AS (
+  SELECT s.id_alumno, CAST(f.afectadas AS BIGINT) AS notas_afectadas, s.m AS publicado, {MEAN_EVEN} AS corregido
+  FROM (SELECT DISTINCT id_alumno, promedio_general AS m FROM summary) s JOIN sums f USING (id_alumno) WHERE f.afectadas > 0
+)
+SELECT id_alumno, notas_afectadas, publicado AS promedio_publicado, {BAND.format(m='publicado')} AS banda_publicada,
+       corregido AS promedio_corregido, {BAND.format(m='corregido')} AS banda_corregida FROM out"""
+
+COHORT_RETENTION = "WITH " + ENROLMENTS_CTE + f""",
+years AS (
+  SELECT id_alumno, CAST(anio AS INTEGER) AS anio, bool_or(lower(estado) = 'retirada') AS retirada,
+         min(CAST(anio AS INTEGER)) OVER (PARTITION BY id_alumno) AS cohorte
+  FROM enrolments WHERE regexp_full_match(id_alumno, '[A-Za-z0-9]+') AND regexp_full_match(anio, '[0-9]{{4}}') GROUP BY id_alumno, CAST(anio AS INTEGER)
+), sizes AS (SELECT cohorte, count(DISTINCT id_alumno) AS alumnos FROM years GROUP BY 1)
+SELECT cohorte, anio - cohorte AS anios_despues, any_value(alumnos) AS alumnos, count(*) AS matriculados,
+       CAST(count_if(retirada) AS BIGINT) AS retirados, CAST({_half_up('1000 * count(*)', 'any_value(alumnos)')} AS DOUBLE) / 10 AS retencion
+FROM years JOIN sizes USING (cohorte) GROUP BY cohorte, anio"""
+
+
+def _term_mean(condition: str) -> str:
+    t = f"CAST(coalesce(sum(CAST(round_even(nota * 10, 0) AS BIGINT)) FILTER ({condition} AND nota IS NOT NULL), 0) AS BIGINT)"
+    n = f"count(nota) FILTER ({condition})"
+    return f"CAST({_half_up(f'10 * {t}', n)} AS DOUBLE) / 100"
+
+
+REPORT_CARDS = ALL_CTES + f"""
+SELECT id_alumno, nombre, apellido, asignatura, {', '.join(f"{_term_mean(f'TRY_CAST(periodo AS DOUBLE) = {k}')} AS p{k}" for k in (1, 2, 3, 4))},
+       {_term_mean('true')} AS promedio_final, {_term_mean('true')} >= 3.0 AS aprobada
+FROM students JOIN (SELECT id_alumno, asignatura, periodo, nota FROM grades) USING (id_alumno) GROUP BY ALL"""
+
+
 ORACLES = {
     "clean_students": CLEAN_STUDENTS,
     "clean_grades": CLEAN_GRADES,
@@ -492,4 +570,10 @@ ORACLES = {
     "late_files": LATE_FILES,
     "grade_bands_per_term": GRADE_BANDS_PER_TERM,
     "subject_report_per_campus": SUBJECT_REPORT_PER_CAMPUS,
+    "daily_run_monitor": DAILY_RUN_MONITOR,
+    "student_identities": STUDENT_IDENTITIES,
+    "band_changes_between_runs": BAND_CHANGES_BETWEEN_RUNS,
+    "mis_scaled_grade_impact": MIS_SCALED_GRADE_IMPACT,
+    "cohort_retention": COHORT_RETENTION,
+    "report_cards": REPORT_CARDS,
 }

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.plans import consolidate, documents
 from padron.session import output_dir
-from padron.sinks.exports import append_events, write_csv, write_json_lines
-from padron.sinks.tables import create_view_if_absent, replace_table, stage_parquet
+from padron.sinks.exports import append_events, write_csv_in_order, write_json_lines
+from padron.sinks.tables import create_view_if_absent, point_table, stage_parquet, write_version
 
 TABLES = ("alumnos", "calificaciones", "matriculas", "dataset_final")
 STUDENT_VIEW = "vista_rendimiento_alumno"
@@ -75,21 +76,26 @@ def stage_tables(
 
     The writes are independent, so they run as concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         futures = {name: pool.submit(stage_parquet, df, loc.staging(name)) for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
 def replace_tables(loc: Locations, tables: dict[str, DataFrame]) -> DataFrame:
-    """Replace the published tables; one row per table with the row count read back."""
+    """Replace the published tables; one row per table with the row count read back.
+
+    All tables are written first, side by side, and switched afterwards: a write that fails
+    leaves every table as it was.
+    """
     spark = next(iter(tables.values())).sparkSession
     if loc.database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{loc.database}`")
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_version, df, loc.table(name)) for name, df in tables.items()}
+        paths = {name: f.result() for name, f in futures.items()}
     counts = []
-    for name, df in tables.items():
-        written = replace_table(df, name, loc.table(name), loc.database)
+    for name, path in paths.items():
+        written = point_table(spark, name, path, loc.database)
         counts.append(written.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas"))
     out = counts[0]
     for c in counts[1:]:
@@ -114,18 +120,18 @@ def summary_in_source_order(students: DataFrame, enrolments: DataFrame, grades:
 
 
 def export_csv(ordered_summary: DataFrame, path: str) -> None:
-    """Write the consolidated table as one headed CSV file in source order."""
-    ordered = ordered_summary.orderBy("_orden_alumno", "src_pos_matricula").select(
-        *[F.col(c) for c in CSV_COLUMNS]
-    )
-    write_csv(ordered, path, single_file=True)
+    """Write the consolidated table as headed CSV in source order."""
+    write_csv_in_order(ordered_summary, path, CSV_COLUMNS, ["_orden_alumno", "src_pos_matricula"])
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """An exported CSV read back as text: one row per data record, empty fields as ""."""
+    """An exported CSV read back as text: one row per data record in order, empty fields as "".
+
+    Part files follow one another by name, and the first one starts with the header.  Rows are numbered
+    through the files' row counts, so no task reads more than its own files.
+    """
     df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
+        spark.read.option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
@@ -133,8 +139,12 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .schema(", ".join(f"`{c}` string" for c in CSV_COLUMNS))
         .csv(path)
     )
-    numbered = df.withColumn("line_no", F.monotonically_increasing_id() + F.lit(1))
-    return numbered.select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_COLUMNS])
+    rows = df.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = rows.join(files, "_file").withColumn("line_no", F.col("_before") + F.col("_at") - F.col("_first"))
+    return numbered.where("line_no > 0").select("line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_COLUMNS])
 
 
 def export_documents(docs: DataFrame, path: str) -> None:

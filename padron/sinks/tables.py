@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -22,18 +23,42 @@ def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
-def replace_table(df: DataFrame, name: str, location: str, database: str | None = None) -> DataFrame:
-    """Replace schema and data of catalog table ``name``, stored as Parquet at ``location``."""
-    spark = df.sparkSession
-    full = qualified(name, database)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(
-        f"{database}.{name}" if database else name
-    )
-    spark.catalog.refreshTable(f"{database}.{name}" if database else name)
+def write_version(df: DataFrame, location: str) -> str:
+    """Write ``df`` to a new folder below ``location`` and return that folder."""
+    path = f"{location.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def point_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> DataFrame:
+    """Make catalog table ``name`` read the finished Parquet files at ``path``.
+
+    With unchanged columns this is one change in the catalog, so readers see the old rows or the new ones.
+    Only a table whose columns changed, or a view of that name, is dropped and made anew; its files stay.
+    """
+    full, plain = qualified(name, database), f"{database}.{name}" if database else name
+    location = path.replace("'", "\\'")
+    if spark.catalog.tableExists(plain):
+        is_view = "VIEW" in spark.catalog.getTable(plain).tableType
+        if not is_view and spark.table(full).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(plain)
+            return spark.table(full)
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
     return spark.table(full)
 
 
+def replace_table(df: DataFrame, name: str, location: str, database: str | None = None) -> DataFrame:
+    """Replace schema and data of catalog table ``name``, stored as Parquet below ``location``.
+
+    The new rows are written in full before the table switches to them.  If the write stops midway,
+    the table still shows its earlier rows.  Files of earlier versions stay, so queries that still
+    read them finish; storage rules may remove folders that no table points to.
+    """
+    return point_table(df.sparkSession, name, write_version(df, location), database)
+
+
 def create_view_if_absent(spark: SparkSession, name: str, select_sql: str, database: str | None = None) -> None:
     """Create view ``name`` from ``select_sql`` unless it exists; it always reads current tables."""
     spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(name, database)} AS {select_sql}")

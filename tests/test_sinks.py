@@ -1,5 +1,6 @@
 """Publishing and exports: round trips, replacement, views that follow their tables, ledger upserts."""
 
+import csv
 import json
 import os
 
@@ -32,7 +33,7 @@ def test_csv_export_reads_back_in_source_order(spark, scratch):
     assert [r.line_no for r in back] == [1, 2, 3]
     assert [(r.id_alumno, r.anio) for r in back] == [("A1", "2024"), ("A1", "2025"), ("A2", "")]
     assert back[0].nombre == "Ana, María" and back[0].apellido == 'Dice "hola"' and back[2].nombre == "Beto\nSegundo"
-    assert back[0].promedio_general == "3.25" or back[0].promedio_general == "3.2"
+    assert back[0].promedio_general == "3.25"
     assert back[2].asignaturas_cursadas == "1" and back[2].promedio_general == ""
     files = [f for f in os.listdir(loc.csv) if f.endswith(".csv")]
     assert len(files) == 1
@@ -40,6 +41,47 @@ def test_csv_export_reads_back_in_source_order(spark, scratch):
         assert fh.readline().rstrip("\n").split(",")[:3] == ["id_alumno", "nombre", "apellido"]
 
 
+def test_csv_parts_are_one_file_with_one_header(spark, scratch):
+    raw = refresh.RawSources(
+        students(spark, [(f"A{i}", f'N "{i}",\nx', "Y") for i in range(400)]), grades(spark, [("A1", "M", "4.0")]),
+        enrolments(spark, [(f"A{i % 390}", str(2000 + i // 390), "On", "M") for i in range(780)]),
+    )
+    c = refresh.clean(raw)
+    loc = Locations(scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish.export_csv(publish.summary_in_source_order(c.students, c.enrolments, c.grades), loc.csv)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(f for f in os.listdir(loc.csv) if f.endswith(".csv"))
+    assert len(parts) > 3
+    with open(os.path.join(scratch, "all.csv"), "w", encoding="utf-8", newline="") as whole:
+        whole.writelines(open(os.path.join(loc.csv, f), encoding="utf-8", newline="").read() for f in parts)
+    with open(os.path.join(scratch, "all.csv"), encoding="utf-8", newline="") as whole:
+        header, *lines = csv.reader(whole)
+    assert header == publish.CSV_COLUMNS and len(lines) == 790
+    back = publish.read_csv_text(spark, loc.csv).orderBy("line_no").collect()
+    assert [r.line_no for r in back] == list(range(1, 791))
+    assert [list(r)[1:] for r in back] == lines
+    assert [r.id_alumno for r in back] == [f"A{i}" for i in range(390) for _ in range(2)] + [f"A{i}" for i in range(390, 400)]
+
+
+def test_a_stopped_write_keeps_tables_and_views(spark, scratch):
+    loc = Locations(scratch, "padron_parado")
+    c = refresh.clean(small_sources(spark))
+    tables = {"alumnos": c.students, "calificaciones": c.grades, "matriculas": c.enrolments}
+    publish.replace_tables(loc, tables).collect()
+    publish.publish_views(spark, loc).collect()
+    broken = c.students.withColumn("grado", F.when(F.col("id_alumno") == "A2", F.raise_error(F.lit("stopped"))).otherwise("9"))
+    with pytest.raises(Exception, match="stopped"):
+        publish.replace_tables(loc, {"matriculas": c.enrolments.limit(0), "alumnos": broken})
+    assert spark.table("padron_parado.alumnos").count() == 2 and spark.table("padron_parado.matriculas").count() == 2
+    assert spark.table("padron_parado.vista_rendimiento_alumno").count() == 2
+    # Another set of columns replaces the table's schema too.
+    publish.replace_tables(loc, {"alumnos": c.students.select("id_alumno", F.lit(1).alias("nuevo"))}).collect()
+    assert spark.table("padron_parado.alumnos").columns == ["id_alumno", "nuevo"]
+
+
 def test_json_documents_round_trip(spark, scratch):
     raw = small_sources(spark)
     c = refresh.clean(raw)
