@@ -121,6 +121,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float], **options) -> DataFrame:
-    """The rows of ``docs`` with their own columns, slot and offset, partitioned and sorted in mixed order."""
-    mixed = mix_sources(docs, weights, **options)
-    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset").select("row.*", "slot", "offset")
+    """The rows of ``docs`` with their own columns, slot and offset, partitioned and sorted in mixed order.
+
+    Columns of ``docs`` that are called slot or offset give way to the new ones.
+    """
+    mixed = mix_sources(docs, weights, **options).repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("slot", "offset")]
+    return mixed.select(*own, "slot", "offset")

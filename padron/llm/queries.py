@@ -52,7 +52,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing passages that occur elsewhere takes from and leaves of each document."""
-    return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept")
+    left = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    # A cut may fall within a character; what is left of it can't be shown as text.
+    return left.select("*", F.make_valid_utf8(F.col("kept").cast("string")).alias("text")).drop("kept")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
