@@ -6,10 +6,10 @@ two documents pick the same one with a probability near their weighted Jaccard s
 Shingles are dealt into bins and each bin gives one sample, so a text is hashed a few times in
 all, not once per sample.  Samples are banded, eight to a band, so that texts that only share a
 passage seldom meet.  Documents that share a band are compared in full with members of the band
-chosen by hash: with one at first, which settles groups of copies of any size, then with more in
-the bands that are still divided.  Once these give no further link, or few pairs are left, a last
-pass compares every two texts that share a band and are not linked by then.  Texts whose total weights
-differ too much to be near copies are never compared.
+chosen by hash, first with one, then with a few; this settles groups of copies of any size.
+All texts of the bands that are still divided are then joined without loss: each is filed under its
+rarest shingles, as many as it takes for every near copy to share one.  Two texts that meet there
+are compared only if the weight from that shingle on leaves room for enough similarity.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.components import components
@@ -127,6 +127,37 @@ def inverse_frequencies(rows: DataFrame) -> np.ndarray:
     return 1 + rarity / max(rarity.max(), 1e-9)
 
 
+def shingle_counts(rows: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """In how many texts of ``rows`` the shingles of each of ``BUCKETS`` hashed groups occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                texts[np.unique(shingles(word_codes(text.as_py())[1], idf)[0] & np.uint64(BUCKETS - 1)).astype(np.int64)] += 1
+        seen = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(texts[seen])], ["bucket", "n"])
+
+    counts = rows.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(BUCKETS, np.int64)
+    out[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
+def rare_shingles(h: np.ndarray, w: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a text, just heavy enough that every near copy must share one of its own.
+
+    Each comes with the weight of itself and all that are less rare.
+
+    Shingles are put in one order for all texts.  Texts as similar as ``similarity`` share at least that part of
+    either one's weight, so the first shingle they share comes before the last part of that weight in both.
+    """
+    order = np.lexsort((h, counts[(h & np.uint64(BUCKETS - 1)).astype(np.int64)]))
+    before = np.cumsum(w[order]) - w[order]
+    n = np.searchsorted(before, (1 - similarity) * (1 + 1e-9) * w.sum(), side="right")
+    return h[order[:n]], w.sum() - before[:n]
+
+
 def _linked_texts(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Rows as (id, t, same) and texts as (same, root).
 
@@ -180,43 +211,58 @@ def _linked_texts(docs: DataFrame, id_col: str, text_col: str, similarity: float
 
     # The lighter text's weight over the heavier one's is the most that their similarity can be.
     alike = F.least("weight", "p.weight") >= F.greatest("weight", "p.weight") * (similarity * (1 - 1e-9))
-    total = buckets.count()
-    links, roots, turn, last, some = None, None, 0, False, False
-    while not last:
-        open_ = buckets.withColumn("root", F.col("id"))
-        if roots is not None:
-            known = roots.select("id", F.col("root").alias("r"))
-            open_ = buckets.join(known, "id", "left").select("key", "id", "weight", F.coalesce("r", "id").alias("root"))
-        member = F.struct("id", "root", "weight")
-        if turn:
-            # Of two texts with different roots, one at least is outside the band's most common root.
-            divided = open_.groupBy("key", "root").count().groupBy("key").agg(
-                F.max(F.struct("count", "root")).alias("most"), F.sum("count").alias("n")
-            ).where("n > most.count")
-            left = divided.agg(F.sum((F.col("n") - F.col("most.count")) * F.col("n"))).first()[0]
-            if not left:
-                break
-            # The last pass comes as soon as it needs no more pairs than one with chosen members may.
-            last = left <= PIVOTS * total or turn > 1 and not some
-        if last:
-            outside = open_.join(divided.select("key", F.col("most.root").alias("common")), "key").where("root <> common")
-            pivots = outside.select("key", member.alias("p"))
-        else:
-            # Bands whose members are all linked already need nothing more.
-            picks = [F.min_by(member, F.xxhash64("id", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS if turn else 1)]
-            pivots = open_.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("pivots"), F.min("root").alias("x"), F.max("root").alias("y"))
-            pivots = pivots.where("x <> y").select("key", F.explode("pivots").alias("p"))
-        pairs = open_.join(pivots, "key").where((F.col("root") != F.col("p.root")) & alike)
+    member = F.struct("id", "root", "weight")
+    links, roots = None, None
+
+    def with_roots(rows: DataFrame) -> DataFrame:
+        if roots is None:
+            return rows.withColumn("root", F.col("id"))
+        return rows.join(roots.select("id", F.col("root").alias("r")), "id", "left").withColumn("root", F.coalesce("r", "id")).drop("r")
+
+    def compared(rows: DataFrame, pivots: DataFrame, may_be: Column = F.lit(True)) -> DataFrame:
+        """Links between members of a key and the ones to compare them with, both given with their roots."""
+        pairs = rows.join(pivots, "key").where((F.col("root") != F.col("p.root")) & alike & may_be)
         pairs = pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
         pairs = pairs.join(candidates.select(F.col("id").alias("a"), F.col("text").alias("s")), "a")
         pairs = pairs.join(candidates.select(F.col("id").alias("b"), F.col("text").alias("t")), "b").select("a", "b", "s", "t")
-        found = stored(pairs.mapInArrow(compare, "a long, b long"))
-        turn += 1
-        some = not found.isEmpty()
-        if some:
+        return stored(pairs.mapInArrow(compare, "a long, b long"))
+
+    for pivots in (1, PIVOTS):
+        rows = with_roots(buckets)
+        picks = [F.min_by(member, F.xxhash64("id", F.lit(pivots + i))) for i in range(pivots)]
+        # Bands whose members are all linked already need nothing more.
+        chosen = rows.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("pivots"), F.min("root").alias("x"), F.max("root").alias("y"))
+        found = compared(rows, chosen.where("x <> y").select("key", F.explode("pivots").alias("p")))
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = components(links)
 
+    # What is left in bands that are still divided is filed under rare shingles and compared in full.
+    divided = with_roots(buckets).groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
+    left = stored(candidates.join(buckets.join(divided, "key").groupBy("id").agg(F.first("weight").alias("weight")), "id"))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(left, idf.value))
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few texts at a time, because each gives many rows.
+        for batch in (b.slice(i, 128) for b in batches for i in range(0, b.num_rows, 128)):
+            keys, onward = zip(*(rare_shingles(*shingles(word_codes(t.as_py())[1], idf.value), counts.value, similarity) for t in batch.column("text")))
+            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(row), batch.column("weight").take(row), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(onward))],
+                ["id", "weight", "key", "onward"],
+            )
+
+    filed = stored(with_roots(left.mapInArrow(file, "id long, weight double, key long, onward double")))
+    # Of two texts with different roots, one at least is outside the key's most common root.
+    common = filed.groupBy("key", "root").count().groupBy("key").agg(F.max(F.struct("count", "root")).alias("most"), F.sum("count").alias("n"))
+    common = common.where("n > most.count").select("key", F.col("most.root").alias("common"))
+    outside = filed.join(common, "key").where("root <> common").select("key", F.struct("id", "root", "weight", "onward").alias("p"))
+    # At the first shingle that two texts share, no more than the lighter of both remainders can be common.
+    enough = F.least("onward", "p.onward") * (1 + similarity) >= (F.col("weight") + F.col("p.weight")) * (similarity * (1 - 1e-9))
+    found = compared(filed, outside, enough)
+    if not found.isEmpty():
+        roots = components(found if links is None else links.union(found))
+
     texts = texts.select("same")
     if roots is None:
         return signed.select("id", "t", "same"), texts.withColumn("root", F.col("same"))
