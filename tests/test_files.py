@@ -174,3 +174,9 @@ def test_log_lines_with_trailing_text_are_set_aside(spark):
     lines = ['{"run_id": "r1"}', '{"run_id": "r2"} junk', "{'run_id': 'r3'}", "", "[1]"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no int, linea string")
     assert [r.line_no for r in eventlog.invalid_lines(df).orderBy("line_no").collect()] == [1, 2, 3, 4]
+
+
+def test_bare_nan_is_no_json(spark):
+    texts = ['[{"id_alumno":"A1","nota":NaN}]', '{"calificaciones":[{"nota":-Infinity}]}', '[{"id_alumno":"A1","nota":"NaN"}]']
+    received = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)], "file_id bigint, contenido binary")
+    assert {r.file_id: r.forma for r in files.json_envelopes(received).collect()} == {0: "invalid", 1: "invalid", 2: "array"}
