@@ -1,60 +1,66 @@
 """Interleaving sources to target weights by proportionate-fair scheduling.
 
-Each source's text is cut into blocks of equal size.  Block i of a source with weight w is
-released at slot floor(i / w) and due by slot ceil((i + 1) / w); serving the released block
-with the earliest deadline keeps every source within one block of its target share at every
-slot.  Weights are fractions of a frame of slots, so the schedule repeats: it is worked out
-once for one frame and applied to any number of blocks by arithmetic and a join.
+Each source's text is cut into blocks of equal size.  If all sources flowed at once, each at its
+exact weight, a block would flow during some interval; it is released at the slot in which that
+interval begins and due by the slot in which it ends.  Serving the released block with the earliest
+deadline, one a slot, keeps every source within one block of its flow at every slot.  When a source
+runs out, the flow of the others speeds up in their proportions, and the same bound holds.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FRAME_SLOTS = 1000
 BLOCK_BYTES = 256 * 1024
+MOST_SLOTS = 1 << 20
+MOST_SOURCES = 10_000
 ROWS_PER_STRETCH = 65_536
 OTHER = "\u0000other"
 
 
-def seats(weights: dict[str, float], slots: int = FRAME_SLOTS) -> dict[str, int]:
-    """Whole slots of a frame for each source: at least one, by largest remainder."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources do not fit into {slots} slots")
-    total = sum(weights.values())
-    spare = slots - len(weights)
-    share = {s: spare * w / total for s, w in weights.items()}
-    out = {s: 1 + math.floor(x) for s, x in share.items()}
-    by_remainder = sorted(weights, key=lambda s: (math.floor(share[s]) - share[s], s))
-    for s in by_remainder[: slots - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def frame_schedule(shares: dict[str, int]) -> list[str]:
-    """The source served in each slot of a frame: earliest deadline first among released blocks."""
-    slots = sum(shares.values())
-    waiting = [(0, s, 0) for s in sorted(shares)]
-    ready: list[tuple[int, str, int]] = []
-    served = []
+def flow_times(levels: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The time, in slots, at which sources that all flow at once reach each of ``levels``.
+
+    At level v every source has given weight * v blocks, or all it has; the time is their sum.
+    """
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    done = np.searchsorted(ends[order], levels, side="left")
+    given = np.concatenate([[0], np.cumsum(blocks[order])])
+    # Summed from the end, so that nothing is left over once all sources are done.
+    flowing = np.concatenate([np.cumsum(weights[order][::-1])[::-1], [0.0]])
+    return given[done] + flowing[done] * levels
+
+
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The source served in each slot: earliest deadline first among released blocks."""
+    rounding = 1e-6
+    slots = int(blocks.sum())
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    turn = np.arange(slots) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(flow_times(turn / weights[source], blocks, weights) + rounding).astype(np.int64)
+    due = np.ceil(flow_times((turn + 1) / weights[source], blocks, weights) - rounding).astype(np.int64)
+    # Blocks of one source follow one another in both orders, so a block is known by its source.
+    order = np.argsort(release, kind="stable")
+    coming = zip(release[order].tolist(), due[order].tolist(), source[order].tolist())
+    upcoming = next(coming, None)
+    ready: list[tuple[int, int]] = []
+    served = np.empty(slots, np.int64)
     for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * slots // shares[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        served.append(s)
-        if i + 1 < shares[s]:
-            heapq.heappush(waiting, ((i + 1) * slots // shares[s], s, i + 1))
+        while upcoming is not None and (upcoming[0] <= slot or not ready):
+            heapq.heappush(ready, upcoming[1:])
+            upcoming = next(coming, None)
+        served[slot] = heapq.heappop(ready)[1]
     return served
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5,
-                     max_named: int = FRAME_SLOTS // 4) -> dict[str, float]:
+                     max_named: int = MOST_SOURCES) -> dict[str, float]:
     """Target weights in proportion to each source's row count to the given power.
 
     The ``max_named`` largest sources get a weight each; all further ones share one weight,
@@ -71,39 +77,40 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", power: float =
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", block_bytes: int = BLOCK_BYTES,
-                frame_slots: int = FRAME_SLOTS) -> DataFrame:
+                source_col: str = "source", block_bytes: int = BLOCK_BYTES, most_slots: int = MOST_SLOTS) -> DataFrame:
     """Every row of ``docs`` as struct ``row``, with pool, block, slot and offset in the mixed order.
 
-    Reading rows by (slot, offset) gives each source its target share of the text to within one
+    Reading rows by (slot, offset) gives each source its exact share of the text to within one
     block, until a source runs out; the others then go on in their proportions.  No row is
-    dropped or repeated.  Sources without a weight form one pool (weight of ``OTHER``, else the
-    smallest weight given).  Null sources count as the empty name, null texts as empty; a text longer than a
-    block takes the following blocks too.  Repeated rows are placed one after another.
+    dropped or repeated.  Blocks hold ``block_bytes``, or more where the table would fill over
+    ``most_slots`` of them, which bounds the schedule.  Sources without a weight form one pool (weight of
+    ``OTHER``, else the smallest weight given).  Null sources count as the empty name, null texts as empty; a
+    text longer than a block takes the following blocks too.  Repeated rows are placed one after another.
     """
-    named = F.coalesce(F.col(source_col), F.lit(""))
-    if OTHER not in weights and not docs.where(~named.isin(list(weights))).isEmpty():
-        weights = weights | {OTHER: min(weights.values(), default=1.0)}
-    shares = seats(weights or {OTHER: 1.0}, frame_slots)
-    turn: dict[str, int] = {}
-    frame = []
-    for slot, s in enumerate(frame_schedule(shares)):
-        frame.append({"pool": s, "turn": turn.get(s, 0), "at": slot, "seats": shares[s]})
-        turn[s] = turn.get(s, 0) + 1
-    slots = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(frame)), "array<struct<pool:string,turn:long,at:long,seats:long>>"))
-    )
-    pools = slots.where("turn = 0").select("pool", "seats")
-
+    if any(not 0 < w < math.inf for w in weights.values()):
+        raise ValueError("weights must be positive and finite")
+    spark = docs.sparkSession
+    weights = {OTHER: min(weights.values(), default=1.0)} | weights
+    pools = spark.createDataFrame([(s, s) for s in weights], "source string, pool string")
+    text, row_id = F.coalesce(F.col(text_col), F.lit("")), F.col(id_col).cast("string")
     rows = docs.select(
-        F.struct("*").alias("row"), named.alias("source"), F.xxhash64(F.col(id_col).cast("string")).alias("h"),
-        F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("bytes"),
+        F.struct("*").alias("row"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
+        F.when(row_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(row_id)).alias("h"), F.octet_length(text).cast("long").alias("bytes"),
     )
-    rows = rows.join(F.broadcast(pools.select(F.col("pool").alias("source"), F.col("pool"), "seats")), "source", "left")
-    rows = rows.withColumn("pool", F.coalesce("pool", F.lit(OTHER))).withColumn("seats", F.coalesce("seats", F.lit(shares.get(OTHER, 1))))
+    rows = rows.join(F.broadcast(pools), "source", "left").withColumn("pool", F.coalesce("pool", F.lit(OTHER)))
+
+    sizes = rows.groupBy("pool").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows")).orderBy("pool").collect()
+    block_bytes = max(block_bytes, -(-sum(r["bytes"] for r in sizes) // most_slots))
+    # A last row without text may begin where the last full block ends.
+    blocks = np.array([r["bytes"] // block_bytes + 1 for r in sizes], np.int64)
+    served = schedule(blocks, np.array([weights[r["pool"]] for r in sizes], float))
+    by_pool = np.split(np.argsort(served, kind="stable"), np.cumsum(blocks)[:-1])
+    slots = spark.createDataFrame(
+        [(r["pool"], at.tolist()) for r, at in zip(sizes, by_pool)], "pool string, slots array<long>"
+    ).select("pool", F.posexplode("slots").alias("block", "slot"))
 
     # Running totals in two steps: within stretches of bounded size, then over the stretches' sums.
-    bits = max(0, math.ceil(math.log2(max(1, docs.count() / ROWS_PER_STRETCH)))) + 3
+    bits = max(0, math.ceil(math.log2(max(1, sum(r["rows"] for r in sizes) / ROWS_PER_STRETCH)))) + 3
     rows = rows.withColumn("stretch", F.shiftrightunsigned("h", 64 - bits))
     before = Window.partitionBy("pool").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("pool", "stretch").agg(F.sum("bytes").alias("sum")).select(
@@ -113,11 +120,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
     rows = rows.withColumn("offset", F.coalesce(F.sum("bytes").over(within), F.lit(0)))
     rows = rows.join(starts, ["pool", "stretch"]).withColumn("offset", F.col("offset") + F.col("start"))
     rows = rows.withColumn("block", F.floor(F.col("offset") / block_bytes))
-    rows = rows.withColumn("turn", F.col("block") % F.col("seats"))
-    rows = rows.join(F.broadcast(slots.select("pool", "turn", "at")), ["pool", "turn"])
-    return rows.select(
-        "row", "pool", "block", (F.floor(F.col("block") / F.col("seats")) * frame_slots + F.col("at")).alias("slot"), "offset"
-    )
+    return rows.join(F.broadcast(slots), ["pool", "block"]).select("row", "pool", "block", "slot", "offset")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float], **options) -> DataFrame:

@@ -17,14 +17,6 @@ def test_exact_copies_keep_the_largest_id(spark):
     assert got == {1: (2, 2, False), 2: (2, 2, True), 3: (4, 2, False), 4: (4, 2, True), 5: (5, 1, True)}
 
 
-def test_every_source_stays_within_one_block_of_its_share():
-    shares = mixing.seats({"a": 5.0, "b": 3.0, "c": 0.1}, 100)
-    served = mixing.frame_schedule(shares)
-    for source, seats in shares.items():
-        ahead = np.cumsum([s == source for s in served]) - np.arange(1, 101) * seats / 100
-        assert abs(ahead).max() < 1
-
-
 def test_repeated_passages_go_everywhere(spark):
     passage = "".join(chr(97 + (i * i // 7 + i) % 26) for i in range(450))
     rows = [(1, "left " + passage, None), (2, passage + " right", None), (3, None, None)]
