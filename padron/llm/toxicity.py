@@ -94,10 +94,19 @@ class WordScores(dict):
 
 
 def scan(text: str, model: SegmentModel, known: WordScores) -> tuple[int, list[tuple[float, int, int]]]:
-    """Number of words and the maximal segments of ``text``; a repeated word scores once."""
+    """Number of words and the maximal segments of ``text``.
+
+    A repeated word scores again once the words since it last scored have cost as much as it gave.
+    Nearer repeats add nothing, so a passage can't grow on one word alone.
+    """
     words = word_list(text)
-    first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
-    hits = sorted((i, s) for w, i in first.items() if (s := known[w]))
+    telling = {w: s for w in set(words) if (s := known[w])}
+    hits, again = [], dict.fromkeys(telling, 0.0)
+    if telling:
+        for i, w in enumerate(words):
+            if w in telling and i >= again[w]:
+                hits.append((i, telling[w]))
+                again[w] = i + 1 + telling[w] / -model.other
     return len(words), maximal_segments(hits, model.other)
 
 
