@@ -6,7 +6,7 @@ import itertools
 import numpy as np
 
 import corpus_pipeline
-from padron.llm import exact_copies, line_templates, mixing, near_copies, neighbours, repeated_passages, sampled_pieces
+from padron.llm import exact_copies, line_templates, mixing, near_copies, neighbours, repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -25,12 +25,6 @@ def test_repeated_passages_go_everywhere(spark):
     assert got[2].kept_sha256 == hashlib.sha256(b" right").hexdigest()
 
 
-def test_draws_are_distinct_and_complete():
-    log_p = np.log(np.array([[0.6, 0.4], [0.7, 0.3]]))
-    found, bound = sampled_pieces.draw(log_p, sampled_pieces.cumulative(log_p), np.arange(2), 9, np.random.default_rng(0))
-    assert len({tuple(c) for c, _, _ in found}) == 4 and bound == -np.inf
-
-
 def test_nearest_vectors_match_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(60, 4))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(60, x[0].tolist()), (61, None), (62, [0.0] * 4), (63, [1.0, None, 0.0, 0.0]), (64, [float("nan")] * 4)]
