@@ -677,6 +677,25 @@ def stream_grade_files(spark: SparkSession, tables_dir: str, root: str | None =
     )
 
 
+def live_refresh_from_files(
+    spark: SparkSession, tables_dir: str, root: str | None = None, keep_running: bool | str = False, interval: str = "1 minute"
+) -> DataFrame:
+    """The published tables and views kept current as raw files land; gives the consolidated table.
+
+    By default it catches up with the files present and ends.  With ``keep_running=true`` it waits for new
+    files and refreshes every ``interval`` until it is stopped.
+    """
+    from padron.sources.tables import table_path
+    from padron.streaming import live
+    from padron.streaming.runner import drain
+
+    loc = _locations(spark, root, "live_refresh_from_files")
+    where = _stream_dir(spark, "live_refresh_from_files", tables_dir, root)
+    on = str(keep_running).lower() == "true"
+    drain(live.start_live_refresh(spark, table_path(tables_dir, "archivos_fuente"), where, loc, on, interval))
+    return live.consolidated_by_file(spark, loc)
+
+
 # ---------------------------------------------------------------- monitoring
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,23 @@ def replace_table(df: DataFrame, name: str, location: str, database: str | None
     return point_table(df.sparkSession, name, write_version(df, location), database)
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store it names."""
+    store, target = _file_system(spark, path)
+    return store.exists(target)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in the same run, in whatever store it lies."""
+    store, target = _file_system(spark, path)
+    store.delete(target, True)
+
+
 def create_view_if_absent(spark: SparkSession, name: str, select_sql: str, database: str | None = None) -> None:
     """Create view ``name`` from ``select_sql`` unless it exists; it always reads current tables."""
     spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(name, database)} AS {select_sql}")
