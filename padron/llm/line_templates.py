@@ -9,6 +9,8 @@ counted with partial sums, so no branch of the tree is ever gathered in one plac
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from padron.llm.storage import stored
 
 LEADING_WORDS = 2
 LEAST_DOCS = 5
-MOST_REMOVED = 0.5
+OWN_SHARE = 0.2
 QUARTERS = 4
 
 
@@ -44,37 +46,59 @@ def template_hashes(line: Column, leading: int = LEADING_WORDS) -> Column:
     return F.get(F.transform(F.array(masked), of), 0)
 
 
+def boilerplate_lines(lengths: np.ndarray, lines: np.ndarray, counts: np.ndarray, least: int, own_share: float) -> np.ndarray:
+    """Indices of the lines that recur ``least`` times as often as the document's own content.
+
+    ``counts`` says in how many documents templates of ``lines`` occur.  How often the own content occurs is
+    read where the rarest lines reach ``own_share`` of the characters: once in most documents, and as often as there
+    are copies in copies.
+    """
+    occurs = np.ones(len(lengths), np.int64)
+    np.maximum.at(occurs, lines, counts)
+    order = np.argsort(occurs, kind="stable")
+    upto = np.cumsum(lengths[order])
+    own = occurs[order[np.searchsorted(upto, own_share * upto[-1], side="right").clip(max=len(order) - 1)]]
+    return np.flatnonzero((occurs >= least * own) & (lengths > 0))
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         least_docs: int = LEAST_DOCS, most_removed: float = MOST_REMOVED) -> DataFrame:
+                         least_docs: int = LEAST_DOCS, own_share: float = OWN_SHARE) -> DataFrame:
     """``docs`` as struct ``row``, with ``text`` as left, and ``n_lines`` and ``n_removed``.
 
-    A line goes when one of its templates occurs in at least ``least_docs`` documents.  Blank lines
-    never count.  A document that would lose more than the share ``most_removed`` of its characters is a copy
-    or consists of boilerplate only; it stays as it is and is left to document-level steps.  Null
-    texts stay null.  Repeated rows are treated alike, and an id given twice counts as two documents.
+    A line goes when one of its templates occurs in at least ``least_docs`` documents for each one that holds
+    the document's own content.  So copies lose their boilerplate, but not the text they share with each other, which is
+    left to document-level steps.  Blank lines never count.  Null texts stay null.  Repeated rows are
+    treated alike, and an id given twice counts as two documents.
     """
     lines = F.split(F.col(text_col), "\n")
     keys = stored(docs.where(F.col(text_col).isNotNull()).select(
         F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("doc"),
         F.transform(lines, lambda s: F.when(F.trim(s) != "", template_hashes(s)).otherwise(F.array().cast("array<bigint>"))).alias("keys"),
     ))
+    # Templates in fewer documents than this can't tell copies from single texts.
     recurring = (
         keys.select(F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
-        .groupBy("key").count().where(F.col("count") >= least_docs).select("key")
+        .groupBy("key").count().where(F.col("count") >= least_docs // 2 + 1)
     )
     found = keys.select("doc", F.posexplode("keys").alias("line", "keys"))
     found = found.select("doc", "line", F.explode("keys").alias("key")).join(recurring, "key")
-    found = found.groupBy("doc").agg(F.collect_set("line").alias("drop"))
+    found = found.groupBy("doc").agg(F.collect_set(F.struct("line", "count")).alias("found"))
+
+    @F.pandas_udf("array<int>")
+    def boilerplate(lengths: pd.Series, lines: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([
+            None if at is None else boilerplate_lines(np.asarray(n, np.int64), np.asarray(at), np.asarray(c), least_docs, own_share)
+            for n, at, c in zip(lengths, lines, counts)
+        ])
 
     rows = docs.select(
         F.struct("*").alias("row"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("doc")
     ).join(found, "doc", "left")
     lines = F.split(F.col("text"), "\n")
+    lengths = F.transform(lines, lambda s: F.char_length(F.trim(s)))
+    rows = rows.withColumn("drop", boilerplate(F.when(F.col("found").isNotNull(), lengths), F.col("found.line"), F.col("found.count")))
     kept = F.array_join(F.filter(lines, lambda s, i: ~F.array_contains("drop", i)), "\n")
-    rows = rows.withColumn("kept", F.when(F.col("drop").isNotNull(), kept).otherwise(F.col("text")))
-    enough = F.char_length("kept") >= (1 - most_removed) * F.char_length("text")
     return rows.select(
-        "row", F.when(enough, F.col("kept")).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.when(enough & F.col("drop").isNotNull(), F.size("drop")).otherwise(0).alias("n_removed"),
+        "row", F.when(F.size("drop") > 0, kept).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("drop"), F.lit(0)).alias("n_removed"),
     )
