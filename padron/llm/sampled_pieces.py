@@ -15,6 +15,7 @@ column.  When it is drawn, forward sums over the word's lattice give one of them
 
 from __future__ import annotations
 
+import bisect
 import functools
 import heapq
 import itertools
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 SAMPLES = 2
 LISTED = 4
 KEPT_WORDS = 400_000
+KEPT_SETS = 20_000
 LONG_WORD = 32
 SMALL_REST = 1e-9
 WORDS = re.compile(r"▁*(?:[^\W_]+|(?:_|[^\w▁])+)|▁+")
@@ -73,6 +75,7 @@ class WordLattices:
         self.hashes, values = (hashes * _SPREAD)[order], list(self.pieces.values())
         self.ids_by_hash = np.array([values[r][0] for r in order], np.int32)
         self.scores_by_hash = np.array([values[r][1] for r in order])
+        self.chances_by_hash = np.exp(self.scores_by_hash)
         starts = np.searchsorted(self.hashes, np.arange(1 << 18).astype(np.uint64) << np.uint64(46))
         self.slots = starts.astype(np.int32)
         self.depth = int(np.diff(np.append(starts, len(order))).max())
@@ -83,6 +86,7 @@ class WordLattices:
         self.index: dict[str, int] = {}
         self.words: list[str] = []
         self.sums: dict[str, list[float]] = {}
+        self.sets: dict[int, tuple[list[float], list[tuple]]] = {}
         self.log_p = self.upto = self.rest = np.zeros((0, self.choices + 1))
         self.first = self.count = np.zeros((0, self.choices + 1), np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -117,7 +121,7 @@ class WordLattices:
             h[low:end] = h[low:end] * _BASE + codes[:, end - 1]
             at = self.lookup(h[low:end])
             gain = np.where(at >= 0, self.scores_by_hash[at], -np.inf)
-            mass[end] = (mass[low:end] * np.exp(gain)).sum(axis=0)
+            mass[end] = (mass[low:end] * np.where(at >= 0, self.chances_by_hash[at], 0)).sum(axis=0)
             ways[end] = (ways[low:end] * (at >= 0)).sum(axis=0)
             total = (score[low:end] + gain[:, :, None]).transpose(1, 0, 2).reshape(m, -1)
             top = np.argpartition(-total, k - 1, axis=1)[:, :k] if total.shape[1] > k else np.broadcast_to(np.arange(total.shape[1]), (m, total.shape[1]))
@@ -210,11 +214,18 @@ class WordLattices:
 
     def draw_unlisted(self, row: int, shut: tuple[tuple[int, ...], ...], rng: np.random.Generator) -> tuple[tuple[int, ...], float]:
         """One of the segmentations that ``unlisted`` describes, at its chance among them, and its log-probability."""
-        total, taken = 0.0, None
-        for found in self.unlisted(row, shut):
-            total += found[0]
-            if rng.random() * total < found[0]:
-                taken = found
+        if shut or len(self.words[row]) > LONG_WORD:
+            total, taken = 0.0, None
+            for found in self.unlisted(row, shut):
+                total += found[0]
+                if rng.random() * total < found[0]:
+                    taken = found
+        else:
+            if row not in self.sets:
+                sets = list(self.unlisted(row))
+                self.sets[row] = list(itertools.accumulate(found[0] for found in sets)), sets
+            upto, sets = self.sets[row]
+            taken = sets[min(bisect.bisect(upto, rng.random() * upto[-1]), len(sets) - 1)]
         _, score, path, depth, end = taken
         word, starts = self.words[row], [*path[:depth], end]
         sums = self.forward(word)
@@ -249,7 +260,10 @@ class WordLattices:
         """The row of each word in the arrays."""
         if len(self.index) > KEPT_WORDS or len(self.ids) > 64 * KEPT_WORDS:
             self.clear()
-        self.sums.clear()
+        # Sums over short words are kept while they recur; those of long ones serve one call only.
+        self.sums = {w: sums for w, sums in self.sums.items() if len(w) <= LONG_WORD} if len(self.sums) < KEPT_SETS else {}
+        if len(self.sets) > KEPT_SETS:
+            self.sets.clear()
         by_length: dict[int, list[str]] = {}
         for w in set(words).difference(self.index):
             plain = len(w) <= LONG_WORD and self.letters.issuperset(w)
@@ -269,14 +283,14 @@ class WordLattices:
                     ids.append(i)
         if by_length:
             self.log_p, self.count, self.ids = map(np.concatenate, (log_p, count, ids))
-            ends = np.cumsum(self.count.ravel()).reshape(self.count.shape)
-            self.first = ends - self.count
+            new = self.count[known:]
+            self.first = np.concatenate([self.first, len(self.ids) - new.sum() + np.cumsum(new.ravel()).reshape(new.shape) - new])
             # A small remainder is mostly rounding error, so it is summed up from its members.
             last = self.log_p[known:, -1]
             for row in known + np.flatnonzero((last > -np.inf) & (last < math.log(SMALL_REST))):
                 self.log_p[row, -1] = math.log(sum(found[0] for found in self.unlisted(row)))
-            self.upto = cumulative(self.log_p)
-            self.rest = np.exp(self.log_p) @ (1 - np.eye(self.choices + 1))
+            self.upto = np.concatenate([self.upto, cumulative(self.log_p[known:])])
+            self.rest = np.concatenate([self.rest, np.exp(self.log_p[known:]) @ (1 - np.eye(self.choices + 1))])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
     def join(self, rows: np.ndarray, choice: np.ndarray, others: dict[int, tuple[tuple[int, ...], float]]) -> np.ndarray:
