@@ -48,6 +48,14 @@ def test_long_arrays_are_neither_sorted_nor_buffered_for_the_join(spark):
     assert sizes == [("", []), ("a", few), ("a", few), ("hot", many), ("none", [])]
 
 
+def test_rows_of_most_keys_are_shuffled_once_for_pages(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 100 AS string) AS k", "id AS pos", "cast(id AS string) AS v")
+    pages = pages_in_order(rows, "k", "pos", ["v"], "vs", 7)
+    usual = [line for line in plan_of(pages).splitlines() if line.startswith("   :")]
+    assert sum("REPARTITION_BY_COL" in line for line in usual) == 1
+    assert pages.count() == 300 and {len(r.vs) for r in pages.collect()} == {6, 7}
+
+
 def test_a_frequent_enrolment_key_is_split(spark):
     s = cleaning.clean_students(students(spark, [(f"A{i}",) for i in range(300)]))
     e = cleaning.clean_enrolments(enrolments(spark, [("A7" if i % 4 else f"A{i % 200}", str(i), "On", "M") for i in range(20_000)]))
