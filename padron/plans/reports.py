@@ -231,8 +231,8 @@ def pass_fail_counts(grades: DataFrame, mark: float = PASS_MARK) -> DataFrame:
 def collect_grades_ordered(grades: DataFrame) -> DataFrame:
     """Per key, every grade record in source order with the source position kept."""
     fields = GRADE_FIELDS
-    out = collect_in_order(grades, KEY, "src_pos", fields, "registros", keep_order=True)
-    return out.select(KEY, F.size("registros").cast("long").alias("n"), "registros")
+    out = collect_in_order(grades, KEY, "src_pos", fields, "registros", keep_order=True, totals={"n": (F.count(F.lit(1)), F.sum)})
+    return out.select(KEY, "n", "registros")
 
 
 def round_half_up_means(grades: DataFrame) -> DataFrame:
