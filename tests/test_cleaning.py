@@ -131,6 +131,19 @@ def test_birth_dates(spark):
     assert errors == [False, True, True, False, True, True]
 
 
+def test_documents_of_long_grade_arrays(spark):
+    s, e, g = _three(
+        spark,
+        [("A1", "Ana"), ("A2", "Beto"), ("A3", "Caro"), (None, "Dora")],
+        [("A1", f"M{i}", None if i == 4 else "3.5") for i in range(9)] + [(k, "C", "2.0") for k in ("A2", "Z9", "Z9", "Z9", None, None, None)],
+        [("A1", "2025", "Activa", "M"), ("A1", "2024", "Retirada", "T")],
+    )
+    usual = {r._id: r for r in documents.student_documents(s, e, g).collect()}
+    long = documents.student_documents(s, e, g, stretch=2).collect()
+    assert {r._id: r for r in long} == usual and len(long) == len(usual)
+    assert [c.asignatura for c in usual["A1"].calificaciones] == [f"M{i}" for i in range(9)]
+
+
 def test_documents_keep_nulls_and_non_ascii(spark):
     s, e, g = _three(spark, [("A1", "José", "Núñez", "7", "", "fecha mala")], [("A1", "Matemáticas", None)], [])
     text = documents.documents_as_json_text(documents.student_documents(s, e, g)).first().json
