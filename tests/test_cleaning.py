@@ -154,6 +154,21 @@ def test_documents_keep_nulls_and_non_ascii(spark):
     assert list(doc) == ["_id", "perfil", "matriculas", "calificaciones", "resumen_academico"]
 
 
+def test_json_text_of_long_grade_arrays(spark):
+    s, e, g = _three(
+        spark,
+        [("A1", "José"), ("A2", "Beto"), ("A3", "Caro"), (None, "Dora")],
+        [("A1", f"M{i}}}],", None if i == 4 else "3.5") for i in range(9)] + [("A2", "C", "2.0")] * 4 + [(k, "Ñ", "2.0") for k in (None, "Z9") * 3],
+        [("A1", "2025", "Activa", "M")],
+    )
+    usual = {r._id: r.json for r in documents.documents_as_json_text(documents.student_documents(s, e, g)).collect()}
+    parts = documents.documents_in_parts(s, e, g, stretch=2)
+    long = documents.documents_as_json_text(*parts)
+    assert {r._id: r.json for r in long.collect()} == usual and long.count() == 4
+    # No single row holds all grades of a long document before its text is made.
+    assert max(len(r._cal or ()) for r in parts[1].collect()) == 2
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     from conftest import data_dir
     from padron.sources.tables import read_table
