@@ -142,6 +142,8 @@ def test_documents_of_long_grade_arrays(spark):
     long = documents.student_documents(s, e, g, stretch=2).collect()
     assert {r._id: r for r in long} == usual and len(long) == len(usual)
     assert [c.asignatura for c in usual["A1"].calificaciones] == [f"M{i}" for i in range(9)]
+    # Rows of keys that are no student are left out before arrays are put together, not after.
+    assert "Z9" not in {r.id_alumno for r in documents.documents_in_parts(s, e, g, stretch=2)[1].collect()}
 
 
 def test_documents_keep_nulls_and_non_ascii(spark):
